@@ -47,6 +47,7 @@ def keyed_positions(
     width: int = DEFAULT_BUCKET_WIDTH,
     prefix: str = "",
     extend: Callable[[DataFrame], DataFrame] | None = None,
+    with_first: bool = False,
 ) -> DataFrame:
     """Positions and totals of each line within its key, per side.
 
@@ -56,6 +57,7 @@ def keyed_positions(
     * ``k`` — 1 + the number of lines of the same key and side with a smaller ``order``;
     * ``n_own`` / ``n_other`` — line counts of the key on the line's side and on the other;
     * ``t_own`` / ``t_other`` — sums of ``value`` likewise (when ``value`` is given; 0 if none);
+    * ``first`` — smallest ``order`` of the key on the line's side (when ``with_first``);
     * ``k_elig_other`` — smallest ``k`` among the other side's lines where ``eligible``
       holds, null if there are none (when ``eligible`` is given).
 
@@ -81,6 +83,8 @@ def keyed_positions(
         aggs.append(F.sum(value).alias("__bt"))
     if eligible is not None:
         aggs.append(F.min(F.when(F.col(eligible), F.col(lrn))).alias("__be"))
+    if with_first:
+        aggs.append(F.min(order).alias("__bf"))
     buckets = lines.groupBy(*part).agg(*aggs).repartition(*keys)
 
     per_side = Window.partitionBy(*by_side)
@@ -93,9 +97,13 @@ def keyed_positions(
         side_cols.append(F.sum("__bt").over(per_side).alias("__t"))
     if eligible is not None:
         side_cols.append(F.min(F.col("__off") + F.col("__be")).over(per_side).alias("__ek"))
+    if with_first:
+        side_cols.append(F.min("__bf").over(per_side).alias(f"{prefix}first"))
     buckets = buckets.select(*part, "__off", *side_cols)
 
     out = [F.col("__off"), F.col("__n").cast("long").alias(f"{prefix}n_own")]
+    if with_first:
+        out.append(F.col(f"{prefix}first"))
     if value is not None:
         out.append(F.col("__t").alias(f"{prefix}t_own"))
     if eligible is not None and not two_sided:

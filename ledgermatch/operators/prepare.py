@@ -128,16 +128,16 @@ def fill_missing(register: DataFrame) -> DataFrame:
     )
 
 
-def clean_ledger(ledger: DataFrame, options: ReconcileOptions = ReconcileOptions()) -> DataFrame:
-    """Row-local cleaning plus both duplicate checks.
+def base_ledger(ledger: DataFrame, options: ReconcileOptions = ReconcileOptions()) -> DataFrame:
+    """Row-local cleaning of the stacked ledger.
 
-    Adds the key parts (``run_key``, ``ctinno_key``, ``invoiceno_key``, ``rate_key``),
-    ``FY``, ``tv`` (rounded taxable value), ``raw_tax``, ``valid_id``,
-    ``invoice_missing``, ``norm`` (normalized number), ``dup1``, ``tax1``,
-    ``dup2`` and ``tax2`` (the reported total tax).
+    Adds the key parts (``run_key``, ``ctinno_key``, ``invoiceno_key``,
+    ``rate_key``; missing ids and numbers become ``'0'``), ``FY``, ``tv``
+    (rounded taxable value), ``raw_tax``, ``valid_id``, ``invoice_missing`` and
+    ``norm`` (the normalized number).
     """
     run_key = F.col("run_id") if options.per_run else F.lit(0).cast("long")
-    rows = ledger.select(
+    return ledger.select(
         "*",
         run_key.alias("run_key"),
         F.coalesce("ctinno", F.lit(MISSING_TEXT)).alias("ctinno_key"),
@@ -150,8 +150,17 @@ def clean_ledger(ledger: DataFrame, options: ReconcileOptions = ReconcileOptions
         F.col("invoiceno").isNull().alias("invoice_missing"),
         normalize_invoice_no(F.col("invoiceno")).alias("norm"),
     )
+
+
+def clean_ledger(ledger: DataFrame, options: ReconcileOptions = ReconcileOptions()) -> DataFrame:
+    """:func:`base_ledger` plus the exact duplicate check and the first cleaned tax.
+
+    Adds ``dup1`` and ``tax1``: the raw tax, set to 0 on repeats, on negative
+    totals and on lines without a number, then rounded to whole rupees.
+    """
+    rows = base_ledger(ledger, options)
     rows = step(flag_exact_duplicates(rows, options.bucket_width), "exact_duplicates", options)
-    rows = rows.withColumn(
+    return rows.withColumn(
         "tax1",
         round_amount(
             F.when(
@@ -160,7 +169,12 @@ def clean_ledger(ledger: DataFrame, options: ReconcileOptions = ReconcileOptions
             ).otherwise(F.col("raw_tax"))
         ),
     )
-    return rows
+
+
+def fully_cleaned(ledger: DataFrame, options: ReconcileOptions = ReconcileOptions()) -> DataFrame:
+    """:func:`clean_ledger` plus the normalized duplicate check: adds ``dup2`` and ``tax2``."""
+    rows = clean_ledger(ledger, options)
+    return flag_normalized_duplicates(rows, options.bucket_width)
 
 
 EXACT_DUPLICATE_KEY = ("run_key", SIDE, "ctinno_key", "invoiceno_key", "FY", "tv", "raw_tax", "rate_key")
@@ -170,20 +184,29 @@ NORMALIZED_DUPLICATE_KEY = ("run_key", SIDE, "ctinno_key", "norm", "FY", "tv", "
 def flag_exact_duplicates(rows: DataFrame, width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """``dup1``: a later line (by row_id) equal in supplier, number, year, rounded value and raw tax.
 
-    Portal lines must also have the same rate.  The first of the group stays false.
+    Portal lines must also have the same rate.  The first of the group stays
+    false.  ``dup1_first_row_id`` is the group's first row_id.
     """
-    ranked = keyed_positions(rows, EXACT_DUPLICATE_KEY, side=None, width=width, prefix="__d1_")
-    return ranked.withColumn("dup1", F.col("__d1_k") > 1).drop("__d1_k", "__d1_n_own")
+    ranked = keyed_positions(
+        rows, EXACT_DUPLICATE_KEY, side=None, width=width, prefix="__d1_", with_first=True
+    )
+    return ranked.withColumn("dup1", F.col("__d1_k") > 1).withColumnRenamed(
+        "__d1_first", "dup1_first_row_id"
+    ).drop("__d1_k", "__d1_n_own")
 
 
 def flag_normalized_duplicates(rows: DataFrame, width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """``dup2``: ``dup1`` or a later line equal in supplier, normalized number, year, value and ``tax1``.
 
-    Also sets ``tax2``: 0 for duplicates, else ``tax1``.
+    Also sets ``tax2`` (0 for duplicates, else ``tax1``) and
+    ``dup2_first_row_id``, the normalized group's first row_id.
     """
-    ranked = keyed_positions(rows, NORMALIZED_DUPLICATE_KEY, side=None, width=width, prefix="__d2_")
+    ranked = keyed_positions(
+        rows, NORMALIZED_DUPLICATE_KEY, side=None, width=width, prefix="__d2_", with_first=True
+    )
     return (
         ranked.withColumn("dup2", F.col("dup1") | (F.col("__d2_k") > 1))
+        .withColumnRenamed("__d2_first", "dup2_first_row_id")
         .withColumn("tax2", F.when(F.col("dup2"), F.lit(0).cast("long")).otherwise(F.col("tax1")))
         .drop("__d2_k", "__d2_n_own")
     )

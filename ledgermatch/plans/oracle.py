@@ -1,0 +1,7 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return, over tables registered as views."""
+
+from __future__ import annotations
+
+
+def reference_sql() -> dict[str, str]:
+    return {}
