@@ -22,12 +22,17 @@ A line matches when ``other`` is non-zero and ``-t <= own - other <= t``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermatch.functions.amounts import within_tolerance
-from ledgermatch.operators.ordinals import SIDE, keyed_positions
-from ledgermatch.operators.prepare import ReconcileOptions, flag_normalized_duplicates, step
+from ledgermatch.operators.ordinals import SIDE
+from ledgermatch.operators.prepare import (
+    ReconcileOptions,
+    flag_normalized_duplicates,
+    positions,
+    step,
+)
 
 STAGE_KEYS = {
     1: ("run_key", "ctinno_key", "invoiceno_key"),
@@ -42,14 +47,7 @@ LABEL_ORDER = (1, 2, 3, 5, 4)
 
 
 def _positions(rows: DataFrame, stage: int, value: str, options: ReconcileOptions, **kw) -> DataFrame:
-    return keyed_positions(
-        rows,
-        STAGE_KEYS[stage],
-        value=value,
-        width=options.bucket_width,
-        prefix=f"s{stage}_",
-        **kw,
-    )
+    return positions(rows, STAGE_KEYS[stage], options, value=value, prefix=f"s{stage}_", **kw)
 
 
 def _counterpart_total(stage: int):
@@ -141,6 +139,10 @@ def match_supplier_year(rows: DataFrame, options: ReconcileOptions = ReconcileOp
     out = _positions(rows, 4, "tax2", options, extend=_supplier_mean_of_paired)
     own = F.col("s4_t_own").cast("double")
     paired = F.col("s4_k") <= F.col("s4_n_other")
+    if options.windowed:
+        supplier = Window.partitionBy("run_key", "ctinno_key", SIDE)
+        mean = F.avg(F.when(paired, F.col("s4_t_other"))).over(supplier)
+        out = out.withColumn("s4_supplier_mean", mean.cast("double"))
     other = F.when(paired, F.col("s4_t_other").cast("double")).otherwise(F.col("s4_supplier_mean"))
     return (
         out.withColumn("s4_own", F.col("s4_t_own"))
@@ -151,11 +153,20 @@ def match_supplier_year(rows: DataFrame, options: ReconcileOptions = ReconcileOp
     )
 
 
+def drop_positions(rows: DataFrame, stage: int) -> DataFrame:
+    """Drop a stage's positions and counts once its own/other/diff/matched are set."""
+    return rows.drop(*[f"s{stage}_{c}" for c in ("k", "n_own", "n_other", "t_other")])
+
+
 def run_stages(rows: DataFrame, options: ReconcileOptions = ReconcileOptions()) -> DataFrame:
-    """Stage 1, the normalized duplicate check, then stages 2 to 5, in the order they depend on."""
-    rows = step(match_exact_invoice(rows, options), "stage1", options)
-    rows = step(flag_normalized_duplicates(rows, options.bucket_width), "normalized_duplicates", options)
-    rows = step(match_normalized_invoice(rows, options), "stage2", options)
-    rows = step(match_taxable_value(rows, options), "stage3", options)
-    rows = step(match_supplier_year(rows, options), "stage4", options)
-    return match_invoice_total(rows, options)
+    """Stage 1, the normalized duplicate check, then stages 2 to 5, in the order they depend on.
+
+    Each stage keeps ``own``, ``other``, ``diff`` and ``matched``; positions
+    and counts are dropped so that later shuffles stay narrow.
+    """
+    rows = step(drop_positions(match_exact_invoice(rows, options), 1), "stage1", options)
+    rows = step(flag_normalized_duplicates(rows, options), "normalized_duplicates", options)
+    rows = step(drop_positions(match_normalized_invoice(rows, options), 2), "stage2", options)
+    rows = step(drop_positions(match_taxable_value(rows, options), 3), "stage3", options)
+    rows = step(drop_positions(match_supplier_year(rows, options), 4), "stage4", options)
+    return drop_positions(match_invoice_total(rows, options), 5)

@@ -132,6 +132,55 @@ def keyed_positions(
     )
 
 
+def window_positions(
+    df: DataFrame,
+    keys: Sequence[str],
+    *,
+    order: str = "row_id",
+    side: str | None = SIDE,
+    sides: tuple[str, str] = SIDES,
+    value: str | None = None,
+    eligible: str | None = None,
+    prefix: str = "",
+    with_first: bool = False,
+) -> DataFrame:
+    """The same columns as :func:`keyed_positions`, from window functions alone.
+
+    For lines already partitioned so that each key sits in one partition (for
+    example by supplier, when no supplier is large): every window then runs
+    on a local sort and nothing shuffles.
+    """
+    keys = list(keys)
+    two_sided = side is not None and side not in keys
+    by_side = [*keys, side] if two_sided else keys
+    per_side = Window.partitionBy(*by_side)
+    out = df.withColumn(f"{prefix}k", F.row_number().over(per_side.orderBy(order)).cast("long"))
+    out = out.withColumn(f"{prefix}n_own", F.count(F.lit(1)).over(per_side).cast("long"))
+    if value is not None:
+        out = out.withColumn(f"{prefix}t_own", F.sum(value).over(per_side))
+    if with_first:
+        out = out.withColumn(f"{prefix}first", F.min(order).over(per_side))
+    if eligible is not None and not two_sided:
+        own_elig = F.min(F.when(F.col(eligible), F.col(f"{prefix}k"))).over(per_side)
+        out = out.withColumn(f"{prefix}k_elig_own", own_elig)
+    if two_sided:
+        per_key = Window.partitionBy(*keys)
+        own_is_first = F.col(side) == F.lit(sides[0])
+
+        def other(expr_for, agg) -> Column:
+            first = agg(F.when(F.col(side) == sides[0], expr_for)).over(per_key)
+            second = agg(F.when(F.col(side) == sides[1], expr_for)).over(per_key)
+            return F.when(own_is_first, second).otherwise(first)
+
+        out = out.withColumn(f"{prefix}n_other", F.coalesce(other(F.lit(1), F.count), F.lit(0)).cast("long"))
+        if value is not None:
+            out = out.withColumn(f"{prefix}t_other", F.coalesce(other(F.col(value), F.sum), F.lit(0)))
+        if eligible is not None:
+            elig_k = F.when(F.col(eligible), F.col(f"{prefix}k"))
+            out = out.withColumn(f"{prefix}k_elig_other", other(elig_k, F.min).cast("long"))
+    return out
+
+
 def first_in_group(
     df: DataFrame,
     keys: Sequence[str],

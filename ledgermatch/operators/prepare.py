@@ -9,7 +9,8 @@ duplicate checks, which use the bucketed positions of
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,12 @@ from pyspark.sql import functions as F
 from ledgermatch.functions.amounts import AMOUNT, round_amount, total_tax
 from ledgermatch.functions.dates import fiscal_year, parse_invoice_date
 from ledgermatch.functions.invoice import normalize_invoice_no, valid_gstin
-from ledgermatch.operators.ordinals import DEFAULT_BUCKET_WIDTH, SIDE, keyed_positions
+from ledgermatch.operators.ordinals import (
+    DEFAULT_BUCKET_WIDTH,
+    SIDE,
+    keyed_positions,
+    window_positions,
+)
 from ledgermatch.session import materialize
 
 REGISTER = "Invoice"
@@ -54,6 +60,10 @@ class ReconcileOptions:
     * ``strict_dates`` — fail on register date text that no reading accepts.
     * ``materialize`` — write each keyed step once and continue from the copy
       (see :func:`ledgermatch.session.materialize`); keeps plans short.
+    * ``large_supplier_lines`` — a supplier of a run with more lines than this
+      is matched through bounded buckets; smaller ones through local windows.
+    * ``windowed`` — the lines are partitioned by (run, supplier) and every
+      key group fits one task: use window functions and no extra shuffles.
     """
 
     tolerance: float = 10
@@ -62,11 +72,24 @@ class ReconcileOptions:
     bucket_width: int = DEFAULT_BUCKET_WIDTH
     strict_dates: bool = True
     materialize: bool = True
+    large_supplier_lines: int = 2_000_000
+    windowed: bool = False
 
 
 def step(df: DataFrame, name: str, options: ReconcileOptions) -> DataFrame:
-    """Continue from a written copy of ``df`` when the options ask for it."""
-    return materialize(df, name) if options.materialize else df
+    """Continue from a written copy of ``df`` when the options ask for it.
+
+    Windowed plans have no self-joins and stay linear, so they are not cut.
+    """
+    return materialize(df, name) if options.materialize and not options.windowed else df
+
+
+def positions(rows: DataFrame, keys, options: ReconcileOptions, **kw) -> DataFrame:
+    """Key positions and totals by the method the options choose (see ``ordinals``)."""
+    if options.windowed:
+        kw.pop("extend", None)
+        return window_positions(rows, keys, **kw)
+    return keyed_positions(rows, keys, width=options.bucket_width, **kw)
 
 
 def register_ledger(register: DataFrame, *, strict_dates: bool = True) -> DataFrame:
@@ -129,16 +152,26 @@ def fill_missing(register: DataFrame) -> DataFrame:
 
 
 def base_ledger(ledger: DataFrame, options: ReconcileOptions = ReconcileOptions()) -> DataFrame:
-    """Row-local cleaning of the stacked ledger.
-
-    Adds the key parts (``run_key``, ``ctinno_key``, ``invoiceno_key``,
-    ``rate_key``; missing ids and numbers become ``'0'``), ``FY``, ``tv``
-    (rounded taxable value), ``raw_tax``, ``valid_id``, ``invoice_missing`` and
-    ``norm`` (the normalized number).
+    """Row-local cleaning of the stacked ledger, narrowed to what matching and reports read.
+
+    Keeps ``Datasource``, ``run_id``, ``row_id`` and the reported pass-through
+    columns (``gstin``, ``invoice_date``, ``cgst``, ``sgst``, ``igst``) and adds
+    the key parts (``run_key``, ``ctinno_key``, ``invoiceno_key``, ``rate_key``;
+    missing ids and numbers become ``'0'``), ``FY``, ``tv`` (rounded taxable
+    value), ``raw_tax``, ``valid_id``, ``invoice_missing`` and ``norm`` (the
+    normalized number).  Every later step shuffles these rows, so nothing else
+    is carried.
     """
     run_key = F.col("run_id") if options.per_run else F.lit(0).cast("long")
     return ledger.select(
-        "*",
+        SIDE,
+        "run_id",
+        "row_id",
+        "gstin",
+        "invoice_date",
+        "cgst",
+        "sgst",
+        "igst",
         run_key.alias("run_key"),
         F.coalesce("ctinno", F.lit(MISSING_TEXT)).alias("ctinno_key"),
         F.coalesce("invoiceno", F.lit(MISSING_TEXT)).alias("invoiceno_key"),
@@ -158,8 +191,12 @@ def clean_ledger(ledger: DataFrame, options: ReconcileOptions = ReconcileOptions
     Adds ``dup1`` and ``tax1``: the raw tax, set to 0 on repeats, on negative
     totals and on lines without a number, then rounded to whole rupees.
     """
-    rows = base_ledger(ledger, options)
-    rows = step(flag_exact_duplicates(rows, options.bucket_width), "exact_duplicates", options)
+    return by_supplier_size(base_ledger(ledger, options), options, clean_steps)
+
+
+def clean_steps(rows: DataFrame, options: ReconcileOptions = ReconcileOptions()) -> DataFrame:
+    """The duplicate check and ``tax1`` on lines that already went through :func:`base_ledger`."""
+    rows = step(flag_exact_duplicates(rows, options), "exact_duplicates", options)
     return rows.withColumn(
         "tax1",
         round_amount(
@@ -173,40 +210,73 @@ def clean_ledger(ledger: DataFrame, options: ReconcileOptions = ReconcileOptions
 
 def fully_cleaned(ledger: DataFrame, options: ReconcileOptions = ReconcileOptions()) -> DataFrame:
     """:func:`clean_ledger` plus the normalized duplicate check: adds ``dup2`` and ``tax2``."""
-    rows = clean_ledger(ledger, options)
-    return flag_normalized_duplicates(rows, options.bucket_width)
+    return by_supplier_size(
+        base_ledger(ledger, options),
+        options,
+        lambda rows, opts: flag_normalized_duplicates(clean_steps(rows, opts), opts),
+    )
 
 
 EXACT_DUPLICATE_KEY = ("run_key", SIDE, "ctinno_key", "invoiceno_key", "FY", "tv", "raw_tax", "rate_key")
 NORMALIZED_DUPLICATE_KEY = ("run_key", SIDE, "ctinno_key", "norm", "FY", "tv", "tax1", "rate_key")
 
 
-def flag_exact_duplicates(rows: DataFrame, width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+def flag_exact_duplicates(rows: DataFrame, options: ReconcileOptions = ReconcileOptions()) -> DataFrame:
     """``dup1``: a later line (by row_id) equal in supplier, number, year, rounded value and raw tax.
 
     Portal lines must also have the same rate.  The first of the group stays
     false.  ``dup1_first_row_id`` is the group's first row_id.
     """
-    ranked = keyed_positions(
-        rows, EXACT_DUPLICATE_KEY, side=None, width=width, prefix="__d1_", with_first=True
-    )
+    ranked = positions(rows, EXACT_DUPLICATE_KEY, options, side=None, prefix="__d1_", with_first=True)
     return ranked.withColumn("dup1", F.col("__d1_k") > 1).withColumnRenamed(
         "__d1_first", "dup1_first_row_id"
     ).drop("__d1_k", "__d1_n_own")
 
 
-def flag_normalized_duplicates(rows: DataFrame, width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+def flag_normalized_duplicates(rows: DataFrame, options: ReconcileOptions = ReconcileOptions()) -> DataFrame:
     """``dup2``: ``dup1`` or a later line equal in supplier, normalized number, year, value and ``tax1``.
 
     Also sets ``tax2`` (0 for duplicates, else ``tax1``) and
     ``dup2_first_row_id``, the normalized group's first row_id.
     """
-    ranked = keyed_positions(
-        rows, NORMALIZED_DUPLICATE_KEY, side=None, width=width, prefix="__d2_", with_first=True
-    )
+    ranked = positions(rows, NORMALIZED_DUPLICATE_KEY, options, side=None, prefix="__d2_", with_first=True)
     return (
         ranked.withColumn("dup2", F.col("dup1") | (F.col("__d2_k") > 1))
         .withColumnRenamed("__d2_first", "dup2_first_row_id")
         .withColumn("tax2", F.when(F.col("dup2"), F.lit(0).cast("long")).otherwise(F.col("tax1")))
         .drop("__d2_k", "__d2_n_own")
     )
+
+
+# Every match and duplicate key starts with these, so a supplier's lines never
+# meet another supplier's lines.
+SUPPLIER_KEY = ("run_key", "ctinno_key")
+
+
+def by_supplier_size(
+    rows: DataFrame,
+    options: ReconcileOptions,
+    pipeline: Callable[[DataFrame, ReconcileOptions], DataFrame],
+) -> DataFrame:
+    """Run ``pipeline`` on the lines of small and of large suppliers by different methods.
+
+    Lines of suppliers with at most ``options.large_supplier_lines`` lines in
+    their run are shuffled once by (run, supplier) and matched with local
+    window functions.  Lines of larger suppliers go through the bucketed
+    positions, which bound every task however large one key is.  The list
+    of large suppliers has at most (lines / threshold) entries, so it is
+    broadcast to split the lines without a shuffle.
+    """
+    supplier = list(SUPPLIER_KEY)
+    counts = rows.groupBy(*supplier).agg(F.count(F.lit(1)).alias("__lines"))
+    large = counts.filter(F.col("__lines") > options.large_supplier_lines).select(
+        *supplier, F.lit(True).alias("__large")
+    )
+    windowed = replace(options, windowed=True)
+    if large.isEmpty():
+        return pipeline(rows.repartition(*supplier), windowed)
+    marked = rows.join(F.broadcast(large), supplier, "left")
+    small = marked.filter(F.col("__large").isNull()).drop("__large").repartition(*supplier)
+    big = marked.filter(F.col("__large")).drop("__large")
+    bucketed = replace(options, windowed=False)
+    return pipeline(small, windowed).unionByName(pipeline(big, bucketed))

@@ -19,7 +19,9 @@ from ledgermatch.operators.ordinals import SIDE
 from ledgermatch.operators.prepare import (
     MISSING_TEXT,
     ReconcileOptions,
-    clean_ledger,
+    base_ledger,
+    by_supplier_size,
+    clean_steps,
     portal_ledger,
     register_ledger,
     stack_ledgers,
@@ -62,7 +64,11 @@ def reconcile_detail(
 
 def reconcile_stacked(ledger: DataFrame, options: ReconcileOptions = ReconcileOptions()) -> DataFrame:
     """As :func:`reconcile_detail` for an already stacked ledger."""
-    rows = run_stages(clean_ledger(ledger, options), options)
+    return by_supplier_size(base_ledger(ledger, options), options, _label_lines)
+
+
+def _label_lines(rows: DataFrame, options: ReconcileOptions) -> DataFrame:
+    rows = run_stages(clean_steps(rows, options), options)
     return rows.withColumn("Final_Remarks", final_remarks())
 
 

@@ -18,13 +18,16 @@ from ledgermatch.operators.matching import (
     match_supplier_year as stage4,
     match_taxable_value as stage3,
 )
-from ledgermatch.operators.ordinals import SIDE, keyed_positions
+from ledgermatch.operators.ordinals import SIDE
 from ledgermatch.operators.prepare import (
     ReconcileOptions,
     base_ledger,
+    by_supplier_size,
     clean_ledger,
+    clean_steps,
     flag_normalized_duplicates,
     fully_cleaned,
+    positions,
     step,
 )
 from ledgermatch.operators.reconcile import build_ledger, labelled_ledger, reconcile_stacked
@@ -116,42 +119,48 @@ def _stage_columns(stage: int, own_type: str = "long", other_type: str = "long")
     ]
 
 
-def _through_stage2(spark: SparkSession, data_dir: str, options: ReconcileOptions = ReconcileOptions()) -> DataFrame:
-    rows = clean_ledger(ledger(spark, data_dir, options), options)
-    rows = step(stage1(rows, options), "stage1", options)
-    rows = step(flag_normalized_duplicates(rows, options.bucket_width), "normalized_duplicates", options)
+def _through_stage2(rows: DataFrame, options: ReconcileOptions) -> DataFrame:
+    rows = step(stage1(clean_steps(rows, options), options), "stage1", options)
+    rows = step(flag_normalized_duplicates(rows, options), "normalized_duplicates", options)
     return step(stage2(rows, options), "stage2", options)
 
 
+def _cleaned_steps(rows: DataFrame, options: ReconcileOptions) -> DataFrame:
+    return flag_normalized_duplicates(clean_steps(rows, options), options)
+
+
 def match_exact_invoice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage 1: supplier and raw invoice number, tolerance 10."""
-    rows = stage1(clean_ledger(ledger(spark, data_dir)))
+    rows = _split(spark, data_dir, lambda r, o: stage1(clean_steps(r, o), o))
     return rows.select(*LINE_KEY, *_stage_columns(1))
 
 
 def match_normalized_invoice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage 2: supplier, normalized invoice number and fiscal year, tolerance 10."""
-    rows = stage2(_cleaned(spark, data_dir))
+    rows = _split(spark, data_dir, lambda r, o: stage2(_cleaned_steps(r, o), o))
     return rows.select(*LINE_KEY, *_stage_columns(2))
 
 
 def match_taxable_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage 3: supplier, rounded taxable value and fiscal year, for lines stages 1-2 left."""
-    rows = stage3(_through_stage2(spark, data_dir))
+    rows = _split(spark, data_dir, lambda r, o: stage3(_through_stage2(r, o), o))
     return rows.select(*LINE_KEY, *_stage_columns(3))
 
 
 def match_supplier_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage 4: supplier and fiscal year, unpaired lines borrowing the supplier's mean."""
-    rows = stage4(_cleaned(spark, data_dir))
+    rows = _split(spark, data_dir, lambda r, o: stage4(_cleaned_steps(r, o), o))
     return rows.select(*LINE_KEY, *_stage_columns(4, "long", "double"))
 
 
 def match_invoice_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage 5: supplier, stage-1 invoice total and fiscal year, for lines stages 1-3 left."""
-    options = ReconcileOptions()
-    rows = step(stage3(_through_stage2(spark, data_dir, options)), "stage3", options)
-    return stage5(rows, options).select(*LINE_KEY, *_stage_columns(5))
+
+    def pipeline(rows: DataFrame, options: ReconcileOptions) -> DataFrame:
+        rows = step(stage3(_through_stage2(rows, options), options), "stage3", options)
+        return stage5(rows, options)
+
+    return _split(spark, data_dir, pipeline).select(*LINE_KEY, *_stage_columns(5))
 
 
 def match_tier_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,24 +176,30 @@ def excess_tax_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return detail(spark, data_dir).select(*LINE_KEY, label.alias("label"))
 
 
+def _split(spark: SparkSession, data_dir: str, pipeline, options: ReconcileOptions = ReconcileOptions()) -> DataFrame:
+    return by_supplier_size(base_ledger(ledger(spark, data_dir, options), options), options, pipeline)
+
+
 def positive_counterpart_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the stage-5 counterpart exists at the line's position and its total is above 0."""
-    options = ReconcileOptions()
-    rows = clean_ledger(ledger(spark, data_dir, options), options)
-    rows = step(stage1(rows, options), "stage1", options)
-    rows = flag_normalized_duplicates(rows, options.bucket_width)
-    rows = keyed_positions(rows, STAGE_KEYS[5], value="tax2", prefix="p5_")
+
+    def pipeline(rows: DataFrame, options: ReconcileOptions) -> DataFrame:
+        rows = step(stage1(clean_steps(rows, options), options), "stage1", options)
+        rows = flag_normalized_duplicates(rows, options)
+        return positions(rows, STAGE_KEYS[5], options, value="tax2", prefix="p5_")
+
+    rows = _split(spark, data_dir, pipeline)
     flag = (F.col("p5_k") <= F.col("p5_n_other")) & (F.col("p5_t_other") > 0)
     return rows.select(SIDE, "row_id", F.coalesce(flag, F.lit(False)).alias("flag5"))
 
 
-def _k1_positions(rows: DataFrame, value: str | None = None) -> DataFrame:
-    return keyed_positions(rows, STAGE_KEYS[1], value=value, prefix="o_")
+def _k1_positions(rows: DataFrame, options: ReconcileOptions, value: str | None = None) -> DataFrame:
+    return positions(rows, STAGE_KEYS[1], options, value=value, prefix="o_")
 
 
 def occurrence_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position of each line among its side's lines with the same supplier and number, and both counts."""
-    rows = _k1_positions(base_ledger(ledger(spark, data_dir)))
+    rows = _split(spark, data_dir, _k1_positions)
     return rows.select(
         *LINE_KEY,
         F.col("o_k").alias("occurrence"),
@@ -195,18 +210,18 @@ def occurrence_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invoice_key_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total ``tax1`` and line count of each supplier-and-number key per side, on each of its lines."""
-    rows = _k1_positions(clean_ledger(ledger(spark, data_dir)), "tax1")
+    rows = _split(spark, data_dir, lambda r, o: _k1_positions(clean_steps(r, o), o, "tax1"))
     return rows.select(*LINE_KEY, F.col("o_t_own").alias("key_total"), F.col("o_n_own").alias("key_lines"))
 
 
-def paired_lines(rows: DataFrame) -> DataFrame:
+def paired_lines(rows: DataFrame, options: ReconcileOptions = ReconcileOptions()) -> DataFrame:
     """Each line with the other side's line of the same stage-1 key and position.
 
     Rows are unique per (key, side, position), so the self-join pairs lines
     one to one and never multiplies them; its join key includes the position,
     so a hot key spreads over many partitions.
     """
-    ranked = _k1_positions(rows, "tax1")
+    ranked = _k1_positions(rows, options, "tax1")
     partner = ranked.select(
         *[F.col(c) for c in STAGE_KEYS[1]],
         F.when(F.col(SIDE) == "Invoice", F.lit("Portal")).otherwise(F.lit("Invoice")).alias(SIDE),
@@ -223,7 +238,7 @@ def paired_lines(rows: DataFrame) -> DataFrame:
 
 def occurrence_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs the k-th line of a key on one side with the k-th line on the other side."""
-    rows = paired_lines(clean_ledger(ledger(spark, data_dir)))
+    rows = _split(spark, data_dir, lambda r, o: paired_lines(clean_steps(r, o), o))
     return rows.select(
         *LINE_KEY, F.col("o_k").alias("occurrence"), "partner_row_id", "partner_total"
     )
@@ -231,7 +246,7 @@ def occurrence_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fy_boundary_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage-1 pairs whose register and portal lines fall in different fiscal years."""
-    rows = paired_lines(clean_ledger(ledger(spark, data_dir)))
+    rows = _split(spark, data_dir, lambda r, o: paired_lines(clean_steps(r, o), o))
     shifted = rows.filter(
         (F.col(SIDE) == "Invoice") & F.col("partner_row_id").isNotNull() & (F.col("FY") != F.col("partner_fy"))
     )
@@ -248,11 +263,13 @@ def fy_boundary_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def counterpart_exists_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """For stage keys 1-4, whether the other side has a line at the same key and position."""
-    options = ReconcileOptions()
-    rows = base_ledger(ledger(spark, data_dir, options), options)
-    for stage in (1, 2, 3, 4):
-        rows = keyed_positions(rows, STAGE_KEYS[stage], prefix=f"c{stage}_")
-        rows = rows.withColumn(f"flag{stage}", F.col(f"c{stage}_k") <= F.col(f"c{stage}_n_other"))
-        rows = step(rows.drop(f"c{stage}_k", f"c{stage}_n_own", f"c{stage}_n_other"), f"flags{stage}", options)
-    return rows.select(SIDE, "row_id", "flag1", "flag2", "flag3", "flag4")
+
+    def pipeline(rows: DataFrame, options: ReconcileOptions) -> DataFrame:
+        for stage in (1, 2, 3, 4):
+            rows = positions(rows, STAGE_KEYS[stage], options, prefix=f"c{stage}_")
+            rows = rows.withColumn(f"flag{stage}", F.col(f"c{stage}_k") <= F.col(f"c{stage}_n_other"))
+            rows = step(rows.drop(f"c{stage}_k", f"c{stage}_n_own", f"c{stage}_n_other"), f"flags{stage}", options)
+        return rows
+
+    return _split(spark, data_dir, pipeline).select(SIDE, "row_id", "flag1", "flag2", "flag3", "flag4")
 

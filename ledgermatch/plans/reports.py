@@ -17,7 +17,15 @@ from ledgermatch.operators.labels import (
 )
 from ledgermatch.operators.matching import LABEL_ORDER
 from ledgermatch.operators.ordinals import SIDE
-from ledgermatch.operators.prepare import PORTAL, REGISTER, ReconcileOptions, clean_ledger, step
+from ledgermatch.operators.prepare import (
+    PORTAL,
+    REGISTER,
+    ReconcileOptions,
+    base_ledger,
+    by_supplier_size,
+    clean_steps,
+    step,
+)
 from ledgermatch.operators.matching import match_exact_invoice as stage1
 from ledgermatch.operators.prepare import flag_normalized_duplicates
 from ledgermatch.operators.reconcile import labelled_ledger
@@ -156,10 +164,13 @@ def excess_tax_by_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fy_match_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and fiscal year, tax matched exactly, differing or one-sided, from stage 1 only."""
+
+    def pipeline(rows: DataFrame, options: ReconcileOptions) -> DataFrame:
+        rows = step(stage1(clean_steps(rows, options), options), "stage1", options)
+        return flag_normalized_duplicates(rows, options)
+
     options = ReconcileOptions()
-    rows = clean_ledger(ledger(spark, data_dir, options), options)
-    rows = step(stage1(rows, options), "stage1", options)
-    rows = flag_normalized_duplicates(rows, options.bucket_width)
+    rows = by_supplier_size(base_ledger(ledger(spark, data_dir, options), options), options, pipeline)
     label = F.coalesce(
         label_data_quality(),
         F.when(F.col("s1_matched"), F.lit(STAGE_LABELS[1])),
