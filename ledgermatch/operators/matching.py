@@ -66,30 +66,29 @@ def match_exact_invoice(rows: DataFrame, options: ReconcileOptions = ReconcileOp
     """
     out = _positions(rows, 1, "tax1", options)
     own, other = F.col("s1_t_own"), _counterpart_total(1)
-    return (
-        out.withColumn("s1_own", own)
-        .withColumn("s1_other", other)
-        .withColumn("s1_diff", own - other)
-        .withColumn("s1_matched", ~F.col("dup1") & within_tolerance(own, other, options.tolerance))
-        .withColumn("T1", own)
-        .drop("s1_t_own")
-    )
+    return out.withColumns(
+        {
+            "s1_own": own,
+            "s1_other": other,
+            "s1_diff": own - other,
+            "s1_matched": ~F.col("dup1") & within_tolerance(own, other, options.tolerance),
+            "T1": own,
+        }
+    ).drop("s1_t_own")
 
 
 def match_normalized_invoice(rows: DataFrame, options: ReconcileOptions = ReconcileOptions()) -> DataFrame:
     """Stage 2 on (supplier, normalized number, fiscal year) with ``tax2``; no duplicate can match."""
     out = _positions(rows, 2, "tax2", options)
     own, other = F.col("s2_t_own"), _counterpart_total(2)
-    return (
-        out.withColumn("s2_own", own)
-        .withColumn("s2_other", other)
-        .withColumn("s2_diff", own - other)
-        .withColumn(
-            "s2_matched",
-            ~F.col("dup1") & ~F.col("dup2") & within_tolerance(own, other, options.tolerance),
-        )
-        .drop("s2_t_own")
-    )
+    return out.withColumns(
+        {
+            "s2_own": own,
+            "s2_other": other,
+            "s2_diff": own - other,
+            "s2_matched": ~F.col("dup1") & ~F.col("dup2") & within_tolerance(own, other, options.tolerance),
+        }
+    ).drop("s2_t_own")
 
 
 def _match_remaining(rows: DataFrame, stage: int, eligible, options: ReconcileOptions) -> DataFrame:
@@ -97,13 +96,14 @@ def _match_remaining(rows: DataFrame, stage: int, eligible, options: ReconcileOp
     out = _positions(rows.withColumn(flag, eligible), stage, "tax2", options, eligible=flag)
     own = F.when(F.col(flag), F.col(f"s{stage}_t_own"))
     other = F.when(F.col(f"s{stage}_k_elig_other") <= F.col(f"s{stage}_n_own"), F.col(f"s{stage}_t_other"))
-    return (
-        out.withColumn(f"s{stage}_own", own)
-        .withColumn(f"s{stage}_other", other)
-        .withColumn(f"s{stage}_diff", own - other)
-        .withColumn(f"s{stage}_matched", within_tolerance(own, other, options.tolerance))
-        .drop(flag, f"s{stage}_t_own", f"s{stage}_k_elig_other")
-    )
+    return out.withColumns(
+        {
+            f"s{stage}_own": own,
+            f"s{stage}_other": other,
+            f"s{stage}_diff": own - other,
+            f"s{stage}_matched": within_tolerance(own, other, options.tolerance),
+        }
+    ).drop(flag, f"s{stage}_t_own", f"s{stage}_k_elig_other")
 
 
 def match_taxable_value(rows: DataFrame, options: ReconcileOptions = ReconcileOptions()) -> DataFrame:
@@ -144,13 +144,14 @@ def match_supplier_year(rows: DataFrame, options: ReconcileOptions = ReconcileOp
         mean = F.avg(F.when(paired, F.col("s4_t_other"))).over(supplier)
         out = out.withColumn("s4_supplier_mean", mean.cast("double"))
     other = F.when(paired, F.col("s4_t_other").cast("double")).otherwise(F.col("s4_supplier_mean"))
-    return (
-        out.withColumn("s4_own", F.col("s4_t_own"))
-        .withColumn("s4_other", other)
-        .withColumn("s4_diff", own - other)
-        .withColumn("s4_matched", within_tolerance(own, other, options.tolerance))
-        .drop("s4_t_own", "s4_supplier_mean")
-    )
+    return out.withColumns(
+        {
+            "s4_own": F.col("s4_t_own"),
+            "s4_other": other,
+            "s4_diff": own - other,
+            "s4_matched": within_tolerance(own, other, options.tolerance),
+        }
+    ).drop("s4_t_own", "s4_supplier_mean")
 
 
 def drop_positions(rows: DataFrame, stage: int) -> DataFrame:

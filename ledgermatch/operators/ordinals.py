@@ -154,15 +154,16 @@ def window_positions(
     two_sided = side is not None and side not in keys
     by_side = [*keys, side] if two_sided else keys
     per_side = Window.partitionBy(*by_side)
-    out = df.withColumn(f"{prefix}k", F.row_number().over(per_side.orderBy(order)).cast("long"))
-    out = out.withColumn(f"{prefix}n_own", F.count(F.lit(1)).over(per_side).cast("long"))
+    k = F.row_number().over(per_side.orderBy(order)).cast("long")
+    first_cols = {f"{prefix}k": k, f"{prefix}n_own": F.count(F.lit(1)).over(per_side).cast("long")}
     if value is not None:
-        out = out.withColumn(f"{prefix}t_own", F.sum(value).over(per_side))
+        first_cols[f"{prefix}t_own"] = F.sum(value).over(per_side)
     if with_first:
-        out = out.withColumn(f"{prefix}first", F.min(order).over(per_side))
+        first_cols[f"{prefix}first"] = F.min(order).over(per_side)
+    out = df.withColumns(first_cols)
+    later = {}
     if eligible is not None and not two_sided:
-        own_elig = F.min(F.when(F.col(eligible), F.col(f"{prefix}k"))).over(per_side)
-        out = out.withColumn(f"{prefix}k_elig_own", own_elig)
+        later[f"{prefix}k_elig_own"] = F.min(F.when(F.col(eligible), F.col(f"{prefix}k"))).over(per_side)
     if two_sided:
         per_key = Window.partitionBy(*keys)
         own_is_first = F.col(side) == F.lit(sides[0])
@@ -172,13 +173,13 @@ def window_positions(
             second = agg(F.when(F.col(side) == sides[1], expr_for)).over(per_key)
             return F.when(own_is_first, second).otherwise(first)
 
-        out = out.withColumn(f"{prefix}n_other", F.coalesce(other(F.lit(1), F.count), F.lit(0)).cast("long"))
+        later[f"{prefix}n_other"] = F.coalesce(other(F.lit(1), F.count), F.lit(0)).cast("long")
         if value is not None:
-            out = out.withColumn(f"{prefix}t_other", F.coalesce(other(F.col(value), F.sum), F.lit(0)))
+            later[f"{prefix}t_other"] = F.coalesce(other(F.col(value), F.sum), F.lit(0))
         if eligible is not None:
             elig_k = F.when(F.col(eligible), F.col(f"{prefix}k"))
-            out = out.withColumn(f"{prefix}k_elig_other", other(elig_k, F.min).cast("long"))
-    return out
+            later[f"{prefix}k_elig_other"] = other(elig_k, F.min).cast("long")
+    return out.withColumns(later) if later else out
 
 
 def first_in_group(

@@ -228,9 +228,9 @@ def flag_exact_duplicates(rows: DataFrame, options: ReconcileOptions = Reconcile
     false.  ``dup1_first_row_id`` is the group's first row_id.
     """
     ranked = positions(rows, EXACT_DUPLICATE_KEY, options, side=None, prefix="__d1_", with_first=True)
-    return ranked.withColumn("dup1", F.col("__d1_k") > 1).withColumnRenamed(
-        "__d1_first", "dup1_first_row_id"
-    ).drop("__d1_k", "__d1_n_own")
+    return ranked.withColumns(
+        {"dup1": F.col("__d1_k") > 1, "dup1_first_row_id": F.col("__d1_first")}
+    ).drop("__d1_k", "__d1_n_own", "__d1_first")
 
 
 def flag_normalized_duplicates(rows: DataFrame, options: ReconcileOptions = ReconcileOptions()) -> DataFrame:
@@ -240,12 +240,14 @@ def flag_normalized_duplicates(rows: DataFrame, options: ReconcileOptions = Reco
     ``dup2_first_row_id``, the normalized group's first row_id.
     """
     ranked = positions(rows, NORMALIZED_DUPLICATE_KEY, options, side=None, prefix="__d2_", with_first=True)
-    return (
-        ranked.withColumn("dup2", F.col("dup1") | (F.col("__d2_k") > 1))
-        .withColumnRenamed("__d2_first", "dup2_first_row_id")
-        .withColumn("tax2", F.when(F.col("dup2"), F.lit(0).cast("long")).otherwise(F.col("tax1")))
-        .drop("__d2_k", "__d2_n_own")
-    )
+    dup2 = F.col("dup1") | (F.col("__d2_k") > 1)
+    return ranked.withColumns(
+        {
+            "dup2": dup2,
+            "dup2_first_row_id": F.col("__d2_first"),
+            "tax2": F.when(dup2, F.lit(0).cast("long")).otherwise(F.col("tax1")),
+        }
+    ).drop("__d2_k", "__d2_n_own", "__d2_first")
 
 
 # Every match and duplicate key starts with these, so a supplier's lines never
@@ -273,10 +275,12 @@ def by_supplier_size(
         *supplier, F.lit(True).alias("__large")
     )
     windowed = replace(options, windowed=True)
+    # The one shuffle every later window reads: keep the configured parallelism.
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if large.isEmpty():
-        return pipeline(rows.repartition(*supplier), windowed)
+        return pipeline(rows.repartition(parts, *supplier), windowed)
     marked = rows.join(F.broadcast(large), supplier, "left")
-    small = marked.filter(F.col("__large").isNull()).drop("__large").repartition(*supplier)
+    small = marked.filter(F.col("__large").isNull()).drop("__large").repartition(parts, *supplier)
     big = marked.filter(F.col("__large")).drop("__large")
     bucketed = replace(options, windowed=False)
     return pipeline(small, windowed).unionByName(pipeline(big, bucketed))
