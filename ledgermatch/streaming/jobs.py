@@ -80,7 +80,7 @@ def stream_greeting_log_totals(spark: SparkSession, data_dir: str, folder: str |
     """Per-account daily greeting totals kept current as log rows stream in; replays count once.
 
     Each batch appends the log rows not seen before to a store of distinct
-    rows (partitioned by day), then recomputes the totals of the days it
+    rows (partitioned by month), then recomputes the totals of the months it
     touched from that store.  A replayed batch finds its rows already stored,
     so nothing is counted twice across restarts.
     """
@@ -89,17 +89,19 @@ def stream_greeting_log_totals(spark: SparkSession, data_dir: str, folder: str |
     log = stream_table(spark, data_dir, "greeting_log")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates().withColumn("day", F.to_date("bday"))
-        seen = _read_or_empty(spark, seen_path, LOG_SCHEMA + ", day date")
-        days = rows.select("day").distinct()
-        known = seen.join(days, "day", "left_semi")
+        month = F.date_format("bday", "yyyy-MM")
+        rows = batch.dropDuplicates().withColumn("month", month)
+        seen = _read_or_empty(spark, seen_path, LOG_SCHEMA + ", month string")
+        months = rows.select("month").distinct()
+        known = seen.join(months, "month", "left_semi")
         same = [rows[c].eqNullSafe(known[c]) for c in rows.columns]
         new = rows.join(known, on=same, how="left_anti")
-        new.write.mode("append").partitionBy("day").parquet(seen_path)
-        stored = spark.read.parquet(seen_path).join(days, "day", "left_semi")
-        totals = daily_greeting_totals(stored.drop("day")).withColumn("part_day", F.col("day"))
-        write_table(totals, totals_path, partition_by="part_day")
+        new.write.mode("append").partitionBy("month").parquet(seen_path)
+        stored = spark.read.parquet(seen_path).join(months, "month", "left_semi")
+        totals = daily_greeting_totals(stored.drop("month")).withColumn("month", month_of_day)
+        write_table(totals, totals_path, partition_by="month")
 
+    month_of_day = F.date_format("day", "yyyy-MM")
     _start(log, "greeting_log_totals", spark, data_dir, handle)
     result = _read_or_empty(
         spark, totals_path, "account_id bigint, day date, runs bigint, greetings bigint, last_bday timestamp"
