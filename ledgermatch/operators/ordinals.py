@@ -148,38 +148,80 @@ def window_positions(
 
     For lines already partitioned so that each key sits in one partition (for
     example by supplier, when no supplier is large): every window then runs
-    on a local sort and nothing shuffles.
+    on a local sort and nothing shuffles.  One window spec per key serves
+    both sides: lines are ordered by side, then by ``order``, so a line's
+    position on its side is its row number less the count of the first side
+    when it belongs to the second; the totals use the whole frame of the
+    same spec.
     """
     keys = list(keys)
     two_sided = side is not None and side not in keys
-    by_side = [*keys, side] if two_sided else keys
-    per_side = Window.partitionBy(*by_side)
-    k = F.row_number().over(per_side.orderBy(order)).cast("long")
-    first_cols = {f"{prefix}k": k, f"{prefix}n_own": F.count(F.lit(1)).over(per_side).cast("long")}
-    if value is not None:
-        first_cols[f"{prefix}t_own"] = F.sum(value).over(per_side)
-    if with_first:
-        first_cols[f"{prefix}first"] = F.min(order).over(per_side)
-    out = df.withColumns(first_cols)
-    later = {}
-    if eligible is not None and not two_sided:
-        later[f"{prefix}k_elig_own"] = F.min(F.when(F.col(eligible), F.col(f"{prefix}k"))).over(per_side)
-    if two_sided:
-        per_key = Window.partitionBy(*keys)
-        own_is_first = F.col(side) == F.lit(sides[0])
-
-        def other(expr_for, agg) -> Column:
-            first = agg(F.when(F.col(side) == sides[0], expr_for)).over(per_key)
-            second = agg(F.when(F.col(side) == sides[1], expr_for)).over(per_key)
-            return F.when(own_is_first, second).otherwise(first)
-
-        later[f"{prefix}n_other"] = F.coalesce(other(F.lit(1), F.count), F.lit(0)).cast("long")
+    if not two_sided:
+        ordered = Window.partitionBy(*keys).orderBy(order)
+        whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        cols = {
+            f"{prefix}k": F.row_number().over(ordered).cast("long"),
+            f"{prefix}n_own": F.count(F.lit(1)).over(whole).cast("long"),
+        }
         if value is not None:
-            later[f"{prefix}t_other"] = F.coalesce(other(F.col(value), F.sum), F.lit(0))
+            cols[f"{prefix}t_own"] = F.sum(value).over(whole)
+        if with_first:
+            cols[f"{prefix}first"] = F.min(order).over(whole)
+        out = df.withColumns(cols)
         if eligible is not None:
-            elig_k = F.when(F.col(eligible), F.col(f"{prefix}k"))
-            later[f"{prefix}k_elig_other"] = other(elig_k, F.min).cast("long")
-    return out.withColumns(later) if later else out
+            out = out.withColumn(
+                f"{prefix}k_elig_own", F.min(F.when(F.col(eligible), F.col(f"{prefix}k"))).over(whole)
+            )
+        return out
+
+    is_second = F.col(side) == F.lit(sides[1])
+    ordered = Window.partitionBy(*keys).orderBy(is_second, F.col(order))
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def on_side(which: int, expr: Column) -> Column:
+        return F.when(F.col(side) == F.lit(sides[which]), expr)
+
+    n_first = F.count(on_side(0, F.lit(1))).over(whole)
+    n_second = F.count(on_side(1, F.lit(1))).over(whole)
+    cols = {
+        "__rn": F.row_number().over(ordered),
+        "__n0": n_first,
+        "__n1": n_second,
+    }
+    if value is not None:
+        cols["__t0"] = F.coalesce(F.sum(on_side(0, F.col(value))).over(whole), F.lit(0))
+        cols["__t1"] = F.coalesce(F.sum(on_side(1, F.col(value))).over(whole), F.lit(0))
+    if with_first:
+        cols["__f0"] = F.min(on_side(0, F.col(order))).over(whole)
+        cols["__f1"] = F.min(on_side(1, F.col(order))).over(whole)
+    out = df.withColumns(cols)
+
+    def mine(c0: str, c1: str) -> Column:
+        return F.when(is_second, F.col(c1)).otherwise(F.col(c0))
+
+    def theirs(c0: str, c1: str) -> Column:
+        return F.when(is_second, F.col(c0)).otherwise(F.col(c1))
+
+    k = F.when(is_second, F.col("__rn") - F.col("__n0")).otherwise(F.col("__rn")).cast("long")
+    result = {
+        f"{prefix}k": k,
+        f"{prefix}n_own": mine("__n0", "__n1").cast("long"),
+        f"{prefix}n_other": theirs("__n0", "__n1").cast("long"),
+    }
+    if value is not None:
+        result[f"{prefix}t_own"] = mine("__t0", "__t1")
+        result[f"{prefix}t_other"] = theirs("__t0", "__t1")
+    if with_first:
+        result[f"{prefix}first"] = mine("__f0", "__f1")
+    out = out.withColumns(result)
+    if eligible is not None:
+        elig_k = F.when(F.col(eligible), F.col(f"{prefix}k"))
+        first_min = F.min(on_side(0, elig_k)).over(whole)
+        second_min = F.min(on_side(1, elig_k)).over(whole)
+        out = out.withColumn(
+            f"{prefix}k_elig_other", F.when(is_second, first_min).otherwise(second_min).cast("long")
+        )
+    return out.drop("__rn", "__n0", "__n1", "__t0", "__t1", "__f0", "__f1")
 
 
 def first_in_group(

@@ -75,15 +75,13 @@ def reconcile_uploaded_files(spark: SparkSession, data_dir: str, folder: str | N
         "run_id", "upload_id"
     )
     per = ("upload_id",)
+    uploads = split.select("upload_id").distinct()
+    write_table(labelled, f"{base}/Main_Output", partition_by="upload_id")
+    stored = spark.read.parquet(f"{base}/Main_Output").join(uploads, "upload_id", "left_semi")
     paths = write_report(
-        {
-            "Main_Output": labelled,
-            "Aggregation": pivot_by_invoice(labelled, per=per),
-            "Summary": pivot_by_year(labelled, per=per),
-        },
+        {"Aggregation": pivot_by_invoice(stored, per=per), "Summary": pivot_by_year(stored, per=per)},
         base,
         partition_by="upload_id",
     )
-    uploads = split.select("upload_id").distinct()
     summary = spark.read.parquet(paths["Summary"]).join(uploads, "upload_id", "left_semi")
     return summary.select("upload_id", "Final_Remarks", "FY", "Invoice", "Portal")
