@@ -10,6 +10,7 @@ from ledgermatch.sources.uploads import file_check, split_lines, typed_ledger
 
 LINE_SCHEMA = "line_id bigint, upload_id bigint, file_name string, side string, line_no int, line string"
 
+# Every CSV line below is made up for the test, including the tax ids.
 HEADER = "GSTIN,Invoice Date,Supplier Name,Invoice No,Supplier GSTIN,Taxable Value,CGST,SGST,IGST"
 
 
