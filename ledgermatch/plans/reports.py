@@ -233,3 +233,25 @@ def tolerance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
         counts = counts.select(F.lit(tolerance).cast("int").alias("tolerance"), "*")
         result = counts if result is None else result.unionByName(counts)
     return result
+
+
+def supplier_year_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per supplier and fiscal year over all runs: each ledger's tax, its unmatched part and the gap.
+
+    ``gap`` is unmatched register tax minus unmatched portal tax; following
+    it across years shows whether a supplier's filings are catching up.
+    """
+    labelled = reconcile_ledgers(spark, data_dir)
+    unmatched = ~is_matched_label()
+
+    def part(cond: Column, side: str) -> Column:
+        return F.coalesce(F.sum(F.when(cond & (F.col(SIDE) == side), F.col("totaltax"))), F.lit(0)).cast("long")
+
+    grouped = labelled.groupBy("ctinno", "FY").agg(
+        F.countDistinct("run_id").alias("runs"),
+        side_sum("totaltax", REGISTER).alias("register_tax"),
+        side_sum("totaltax", PORTAL).alias("portal_tax"),
+        part(unmatched, REGISTER).alias("unmatched_register"),
+        part(unmatched, PORTAL).alias("unmatched_portal"),
+    )
+    return grouped.withColumn("gap", F.col("unmatched_register") - F.col("unmatched_portal"))

@@ -115,3 +115,12 @@ SELECT t.run_id, c.gstin, register_lines, portal_lines, register_tax, portal_tax
        CASE WHEN register_tax <> 0 THEN CAST(matched AS DOUBLE) / register_tax END AS matched_share
 FROM totals t LEFT JOIN company c USING (run_id)
 """
+
+SUPPLIER_YEAR_GAP_SQL = f"""
+SELECT ctinno, FY, count(DISTINCT run_id) AS runs, {_INV} AS register_tax, {_POR} AS portal_tax,
+  CAST(coalesce(sum(totaltax) FILTER (WHERE Datasource = 'Invoice' AND NOT {_MATCHED}), 0) AS BIGINT) AS unmatched_register,
+  CAST(coalesce(sum(totaltax) FILTER (WHERE Datasource = 'Portal' AND NOT {_MATCHED}), 0) AS BIGINT) AS unmatched_portal,
+  CAST(coalesce(sum(totaltax) FILTER (WHERE Datasource = 'Invoice' AND NOT {_MATCHED}), 0) AS BIGINT)
+    - CAST(coalesce(sum(totaltax) FILTER (WHERE Datasource = 'Portal' AND NOT {_MATCHED}), 0) AS BIGINT) AS gap
+FROM {_LABELLED} GROUP BY ctinno, FY
+"""

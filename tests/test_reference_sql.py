@@ -67,6 +67,7 @@ CASES = [
     (reports.fy_match_summary, reports_sql.FY_MATCH_SUMMARY_SQL, "sf0.001"),
     (reports.run_summary, reports_sql.RUN_SUMMARY_SQL, "sf0.001"),
     (jobs.reconcile_report_tables, reports_sql.RECONCILE_REPORT_TABLES_SQL, "sf0.001"),
+    (reports.supplier_year_gap, reports_sql.SUPPLIER_YEAR_GAP_SQL, "sf0.001"),
 ]
 
 
