@@ -52,9 +52,12 @@ def pivot_with_grand_total(
 
 
 def order_report(pivot: DataFrame, keys: Sequence[str], per: Sequence[str] = ("run_id",)) -> DataFrame:
-    """Sort for writing: by the run, then the keys, with the total row last."""
+    """Rows of each run together, sorted by the keys with the total row last, for writing.
+
+    Sorting happens within each run's partition, so no global sort is needed.
+    """
     is_total = (F.col(keys[0]) == GRAND_TOTAL) & (F.col(keys[-1]) == "")
-    return pivot.orderBy(*per, is_total.asc(), *keys)
+    return pivot.repartition(*per).sortWithinPartitions(*per, is_total.asc(), *keys)
 
 
 def pivot_by_invoice(labelled: DataFrame, per: Sequence[str] = ("run_id",)) -> DataFrame:

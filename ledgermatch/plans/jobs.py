@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermatch.operators.ordinals import SIDE
-from ledgermatch.operators.report import pivot_by_invoice, pivot_by_year
+from ledgermatch.operators.report import order_report, pivot_by_invoice, pivot_by_year
 from ledgermatch.plans.ledger import reconcile_ledgers
 from ledgermatch.operators.prepare import ReconcileOptions
 from ledgermatch.operators.reconcile import reconcile
@@ -35,8 +35,9 @@ def reconcile_report_tables(spark: SparkSession, data_dir: str, folder: str | No
         portal_lines(spark, data_dir).select("run_id")
     ).distinct()
     stored = spark.read.parquet(f"{base}/Main_Output").join(runs, "run_id", "left_semi")
-    write_table(pivot_by_invoice(stored), f"{base}/Aggregation", partition_by="run_id")
-    write_table(pivot_by_year(stored), f"{base}/Summary", partition_by="run_id")
+    invoice_keys, year_keys = ["Final_Remarks", "ctinno", "invoiceno"], ["Final_Remarks", "FY"]
+    write_table(order_report(pivot_by_invoice(stored), invoice_keys), f"{base}/Aggregation", partition_by="run_id")
+    write_table(order_report(pivot_by_year(stored), year_keys), f"{base}/Summary", partition_by="run_id")
     summary = spark.read.parquet(f"{base}/Summary").join(runs, "run_id", "left_semi")
     return summary.select("run_id", "Final_Remarks", "FY", "Invoice", "Portal")
 

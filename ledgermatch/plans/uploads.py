@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgermatch.operators.prepare import ReconcileOptions
 from ledgermatch.operators.reconcile import reconcile
-from ledgermatch.operators.report import pivot_by_invoice, pivot_by_year
+from ledgermatch.operators.report import order_report, pivot_by_invoice, pivot_by_year
 from ledgermatch.sources.sinks import default_table_location, write_report, write_table
 from ledgermatch.sources.tables import read_table
 from ledgermatch.sources.uploads import file_check, split_lines, typed_ledger
@@ -79,7 +79,10 @@ def reconcile_uploaded_files(spark: SparkSession, data_dir: str, folder: str | N
     write_table(labelled, f"{base}/Main_Output", partition_by="upload_id")
     stored = spark.read.parquet(f"{base}/Main_Output").join(uploads, "upload_id", "left_semi")
     paths = write_report(
-        {"Aggregation": pivot_by_invoice(stored, per=per), "Summary": pivot_by_year(stored, per=per)},
+        {
+            "Aggregation": order_report(pivot_by_invoice(stored, per=per), ["Final_Remarks", "ctinno", "invoiceno"], per),
+            "Summary": order_report(pivot_by_year(stored, per=per), ["Final_Remarks", "FY"], per),
+        },
         base,
         partition_by="upload_id",
     )
