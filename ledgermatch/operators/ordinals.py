@@ -222,16 +222,3 @@ def window_positions(
             f"{prefix}k_elig_other", F.when(is_second, first_min).otherwise(second_min).cast("long")
         )
     return out.drop("__rn", "__n0", "__n1", "__t0", "__t1", "__f0", "__f1")
-
-
-def first_in_group(
-    df: DataFrame,
-    keys: Sequence[str],
-    *,
-    order: str = "row_id",
-    width: int = DEFAULT_BUCKET_WIDTH,
-    out: str = "is_first",
-) -> DataFrame:
-    """Adds ``out``: true for the line with the smallest ``order`` among lines equal in ``keys``."""
-    ranked = keyed_positions(df, keys, order=order, side=None, width=width, prefix="__fg_")
-    return ranked.withColumn(out, F.col("__fg_k") == 1).drop("__fg_k", "__fg_n_own")
