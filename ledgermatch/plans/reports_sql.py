@@ -5,6 +5,7 @@ from __future__ import annotations
 from ledgermatch.plans.ledger_sql import (
     CLEANED_LINES_SQL,
     DATA_QUALITY_SQL,
+    DETAIL_SQL,
     RECONCILE_LEDGERS_SQL,
     _stage_sql,
     labelled_sql,
@@ -124,3 +125,19 @@ SELECT ctinno, FY, count(DISTINCT run_id) AS runs, {_INV} AS register_tax, {_POR
     - CAST(coalesce(sum(totaltax) FILTER (WHERE Datasource = 'Portal' AND NOT {_MATCHED}), 0) AS BIGINT) AS gap
 FROM {_LABELLED} GROUP BY ctinno, FY
 """
+
+_STAGE_ORDER = ((1, 1), (2, 2), (3, 3), (4, 5), (5, 4))
+
+STAGE_CASCADE_TRACE_SQL = f"""
+WITH d AS ({DETAIL_SQL}),
+lines AS (
+  SELECT run_id, Datasource, tax2, ({DATA_QUALITY_SQL}) IS NULL AS clean,
+    CASE WHEN m1 THEN 1 WHEN m2 THEN 2 WHEN m3 THEN 3 WHEN m5 THEN 4 WHEN m4 THEN 5 END AS pos
+  FROM d),
+stages AS (SELECT * FROM (VALUES {", ".join(f"({p}, {s})" for p, s in _STAGE_ORDER)}) AS t(pos, stage))
+SELECT l.run_id, l.Datasource, CAST(s.stage AS INTEGER) AS stage,
+  count(*) FILTER (WHERE clean AND l.pos = s.pos) AS new_lines,
+  CAST(coalesce(sum(tax2) FILTER (WHERE clean AND l.pos = s.pos), 0) AS BIGINT) AS new_tax,
+  count(*) FILTER (WHERE clean AND (l.pos IS NULL OR l.pos > s.pos)) AS remaining_lines
+FROM lines l, stages s GROUP BY l.run_id, l.Datasource, s.stage
+"""

@@ -93,3 +93,13 @@ def test_stream_run_reconcile_equals_batch(spark, data_root, scratch_dir):
     cols = ["run_id", "Datasource", "row_id", "Final_Remarks", "totaltax"]
     streamed = key_rows(streams.stream_run_reconcile(spark, folder, f"{scratch_dir}/runs"), cols)
     assert streamed == key_rows(ledger.reconcile_ledgers(spark, folder), cols)
+
+
+def test_written_pivots_sorted_with_total_last(spark, data_root, scratch_dir):
+    folder = small(data_root)
+    jobs.reconcile_report_tables(spark, folder, scratch_dir)
+    for row in spark.read.parquet(f"{scratch_dir}/Summary").select("run_id").distinct().collect():
+        part = spark.read.parquet(f"{scratch_dir}/Summary/run_id={row.run_id}").collect()
+        keys = [(r.Final_Remarks, r.FY) for r in part]
+        assert keys[-1] == ("GrandTotal", "")
+        assert keys[:-1] == sorted(keys[:-1])

@@ -68,6 +68,7 @@ CASES = [
     (reports.run_summary, reports_sql.RUN_SUMMARY_SQL, "sf0.001"),
     (jobs.reconcile_report_tables, reports_sql.RECONCILE_REPORT_TABLES_SQL, "sf0.001"),
     (reports.supplier_year_gap, reports_sql.SUPPLIER_YEAR_GAP_SQL, "sf0.001"),
+    (reports.stage_cascade_trace, reports_sql.STAGE_CASCADE_TRACE_SQL, "sf0.001"),
 ]
 
 
