@@ -10,7 +10,7 @@ from ledgermatch.operators.reconcile import reconcile
 from ledgermatch.operators.report import order_report, pivot_by_invoice, pivot_by_year
 from ledgermatch.sources.sinks import default_table_location, write_report, write_table
 from ledgermatch.sources.tables import read_table
-from ledgermatch.sources.uploads import file_check, split_lines, typed_ledger
+from ledgermatch.sources.uploads import checked_lines, file_check, split_checked, split_lines, typed_ledger
 
 
 def _split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +66,11 @@ def reconcile_uploaded_files(spark: SparkSession, data_dir: str, folder: str | N
     """
     base = folder or default_table_location(spark, "uploads", data_dir)
     split = _split(spark, data_dir)
-    register, register_bad = typed_ledger(split, "register")
-    portal, portal_bad = typed_ledger(split, "portal")
+    # Each side's lines are split and typed once; everything after reads the written copy.
+    for side in ("register", "portal"):
+        write_table(checked_lines(split, side), f"{base}/checked_{side}")
+    register, register_bad = split_checked(spark.read.parquet(f"{base}/checked_register"), "register")
+    portal, portal_bad = split_checked(spark.read.parquet(f"{base}/checked_portal"), "portal")
     write_table(register_bad.unionByName(portal_bad), f"{base}/quarantine")
     register = register.withColumn("run_id", F.col("upload_id"))
     portal = portal.withColumn("run_id", F.col("upload_id"))
@@ -75,7 +78,7 @@ def reconcile_uploaded_files(spark: SparkSession, data_dir: str, folder: str | N
         "run_id", "upload_id"
     )
     per = ("upload_id",)
-    uploads = split.select("upload_id").distinct()
+    uploads = register.select("upload_id").unionByName(portal.select("upload_id")).distinct()
     write_table(labelled, f"{base}/Main_Output", partition_by="upload_id")
     stored = spark.read.parquet(f"{base}/Main_Output").join(uploads, "upload_id", "left_semi")
     paths = write_report(

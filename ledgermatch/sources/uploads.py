@@ -184,6 +184,23 @@ def typed_ledger(split: DataFrame, side: str) -> tuple[DataFrame, DataFrame]:
     amount or date text does not read goes to quarantine with the reason; the
     other kept lines become typed rows with ``row_id = line_id``.
     """
+    return split_checked(checked_lines(split, side), side)
+
+
+def split_checked(checked: DataFrame, side: str) -> tuple[DataFrame, DataFrame]:
+    """(typed lines, quarantine) from the output of :func:`checked_lines`."""
+    columns = SIDE_COLUMNS[side]
+    good = checked.filter(F.col("reason").isNull()).select(
+        F.col("line_id").alias("row_id"), "upload_id", *columns
+    )
+    quarantine = checked.filter(F.col("reason").isNotNull()).select(
+        "line_id", "upload_id", "file_name", "line_no", "line", "reason"
+    )
+    return good, quarantine
+
+
+def checked_lines(split: DataFrame, side: str) -> DataFrame:
+    """Data lines of one side's files, typed, with the reason they cannot be used (null if they can)."""
     columns, amounts = SIDE_COLUMNS[side], SIDE_AMOUNTS[side]
     lines = split.filter(F.col("side") == side)
     headers = file_headers(lines).select(*FILE_KEY, "header_ok")
@@ -201,7 +218,7 @@ def typed_ledger(split: DataFrame, side: str) -> tuple[DataFrame, DataFrame]:
         .when(F.col("status") == "dropped", F.lit("too_many_fields"))
         .otherwise(F.coalesce(*problems))
     )
-    checked = lines.filter(F.col("status").isin("kept", "dropped")).select(
+    return lines.filter(F.col("status").isin("kept", "dropped")).select(
         F.col("line_id"),
         F.col("upload_id"),
         F.col("file_name"),
@@ -210,10 +227,3 @@ def typed_ledger(split: DataFrame, side: str) -> tuple[DataFrame, DataFrame]:
         reason.alias("reason"),
         *[typed[name].alias(name) for name in columns],
     )
-    good = checked.filter(F.col("reason").isNull()).select(
-        F.col("line_id").alias("row_id"), "upload_id", *columns
-    )
-    quarantine = checked.filter(F.col("reason").isNotNull()).select(
-        "line_id", "upload_id", "file_name", "line_no", "line", "reason"
-    )
-    return good, quarantine
