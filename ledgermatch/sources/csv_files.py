@@ -2,9 +2,10 @@
 
 Files are read as text, one row per line, and then split and typed by
 :mod:`ledgermatch.sources.uploads`, so files and stored upload lines follow
-the same lenient rules.  A line's position comes from its byte block and its
-order inside the block; numbering the lines of one file runs in one task,
-which bounds work by the size of an uploaded file.
+the same lenient rules.  A large file is read as many byte blocks in
+parallel.  A line's number is the count of lines in the file's earlier blocks
+plus its place inside its own block: a small table with one row per block
+holds those counts, so no task ever holds more than one block of a file.
 """
 
 from __future__ import annotations
@@ -19,6 +20,10 @@ from ledgermatch.sources.uploads import split_lines, typed_ledger
 # Lines per file are numbered below this; the file's rank sits above it.
 LINES_PER_FILE = 1 << 40
 
+# The per-block table is broadcast up to this many rows (about 200 bytes each);
+# past it the planner joins it by shuffle.
+MAX_BROADCAST_BLOCKS = 100_000
+
 
 def read_csv_lines(spark: SparkSession, paths: Sequence[str], side: str, upload_id: int) -> DataFrame:
     """The lines of ``paths`` (files of one side of one upload) in the upload-lines layout.
@@ -28,16 +33,7 @@ def read_csv_lines(spark: SparkSession, paths: Sequence[str], side: str, upload_
     """
     frames = []
     for rank, path in enumerate(paths):
-        text = spark.read.text(path).select(
-            F.col("value").alias("line"),
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("__block"),
-            F.monotonically_increasing_id().alias("__seq"),
-        )
-        numbered = text.withColumn(
-            "line_no",
-            F.row_number().over(Window.partitionBy("file_name").orderBy("__block", "__seq")).cast("int"),
-        )
+        numbered = _number_lines(spark.read.text(path))
         frames.append(
             numbered.select(
                 (F.lit(rank * LINES_PER_FILE) + F.col("line_no")).cast("long").alias("line_id"),
@@ -54,6 +50,36 @@ def read_csv_lines(spark: SparkSession, paths: Sequence[str], side: str, upload_
     return out
 
 
+def _number_lines(text: DataFrame) -> DataFrame:
+    """Lines of text files with ``file_name`` and ``line_no`` (1-based, in the order written).
+
+    A byte block is read whole by one task, in order, so the monotonically
+    increasing id runs without gaps over the lines of one block; its smallest
+    value gives each line's place in the block.  The per-block table has at
+    most one row per file plus one per input split, both known from the file
+    listing before any task runs; it is broadcast when that bound is small.
+    """
+    lines = text.select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("seq"),
+    )
+    blocks = lines.groupBy("file_name", "block").agg(F.count(F.lit(1)).alias("lines"), F.min("seq").alias("first_seq"))
+    earlier = F.sum("lines").over(
+        Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    offsets = blocks.select("file_name", "block", "first_seq", F.coalesce(earlier, F.lit(0)).alias("lines_before"))
+    most_blocks = len(text.inputFiles()) + text.rdd.getNumPartitions()
+    if most_blocks <= MAX_BROADCAST_BLOCKS:
+        offsets = F.broadcast(offsets)
+    return lines.join(offsets, ["file_name", "block"]).select(
+        "file_name",
+        (F.col("lines_before") + F.col("seq") - F.col("first_seq") + 1).cast("int").alias("line_no"),
+        "line",
+    )
+
+
 def read_register(spark: SparkSession, paths: Sequence[str], upload_id: int = 0) -> tuple[DataFrame, DataFrame]:
     """(typed register ledger, quarantine) from register CSV files of one upload."""
     return typed_ledger(split_lines(read_csv_lines(spark, paths, "register", upload_id)), "register")

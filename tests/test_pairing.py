@@ -11,7 +11,7 @@ from ledgermatch.operators.pairing import (
     occurrence_number,
     pair_by_occurrence,
 )
-from ledgermatch.sources.csv_files import read_register
+from ledgermatch.sources.csv_files import LINES_PER_FILE, read_csv_lines, read_register
 
 LEFT = [("s1", "A", 1, 10), ("s1", "A", 4, 20), ("s1", "A", 6, 30), ("s1", "B", 7, 5)]
 RIGHT = [("s1", "A", 2, 11), ("s1", "A", 3, 21), ("s1", "C", 9, 1)]
@@ -47,3 +47,29 @@ def test_read_register_files(spark, scratch_dir):
     assert [r.invoiceno for r in rows] == ["INV-1", None]
     assert str(rows[0].invoice_date) == "2018-03-04"
     assert sorted(r.reason for r in bad.collect()) == ["bad_date", "too_many_fields"]
+
+
+def test_line_numbers_across_blocks(spark, scratch_dir):
+    # Two files of numbered filler lines, split into many small byte blocks so no file is read whole by one task.
+    paths = []
+    for f, count in enumerate((300, 41)):
+        path = os.path.join(scratch_dir, f"lines{f}.csv")
+        with open(path, "w", encoding="utf-8") as fh:
+            for i in range(count):
+                fh.write(f"file{f},line{i + 1}," + "x" * (i % 13) + "\n")
+        paths.append(path)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "97")
+    try:
+        rows = read_csv_lines(spark, paths, "register", 5).collect()
+        blocks = spark.read.text(paths[0]).select("_metadata.file_block_start").distinct().count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert blocks > 10
+    assert len(rows) == 341
+    for r in rows:
+        f, line = r.line.split(",")[:2]
+        assert line == f"line{r.line_no}"
+        assert r.line_id == int(f[4:]) * LINES_PER_FILE + r.line_no
+        assert r.upload_id == 5 and r.side == "register"
+    assert len({r.line_id for r in rows}) == 341
