@@ -103,11 +103,15 @@ def classify(docs: DataFrame, labels: DataFrame, sample: int = 6000) -> DataFram
 
 def rate_of(residuals: list[list[float]], most: float) -> Column:
     """The rate after the given gradient steps from 1, kept between 0 and ``most`` at each step."""
-    rate = F.lit(1.0)
-    for residual in residuals:
-        slope = sum((F.col("chance")[k] * F.lit(x) for k, x in enumerate(residual)), F.lit(0.0))
-        rate = F.greatest(F.lit(0.0), F.least(F.lit(float(most)), rate - slope))
-    return rate
+    if not residuals:
+        return F.lit(1.0)
+
+    def step(rate: Column, residual: Column) -> Column:
+        slope = sum((F.col("chance")[k] * residual[k] for k in range(len(DOMAINS))), F.lit(0.0))
+        return F.greatest(F.lit(0.0), F.least(F.lit(float(most)), rate - slope))
+
+    steps = F.array(*[F.array(*[F.lit(float(x)) for x in residual]) for residual in residuals])
+    return F.aggregate(steps, F.lit(1.0), step)
 
 
 def fit_rates(rows: DataFrame, targets: Mapping[str, float] = TARGETS, most: float = 4.0, steps: int = 25, close: float = 0.005) -> Column:

@@ -92,7 +92,9 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         covered.alias("n_repeat_words"),
     )
-    return steps.select(*[F.col(f"`{c}`") for c in columns if c != "measures"], measures.alias("measures"))
+    # A generated column: filters on it can't be pushed below, where they would measure the text again.
+    measured = F.explode(F.array(measures)).alias("measures")
+    return steps.select(*[F.col(f"`{c}`") for c in columns if c != "measures"], measured)
 
 
 def ledger(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
