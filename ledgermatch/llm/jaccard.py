@@ -8,8 +8,8 @@ in which their hashed bitmaps differ bound the overlap from above, and what
 passes is compared exactly on the sorted hashes.
 
 Tiles of near copies are not expanded into pairs: every class is first compared
-with one leader of its tiles, and only classes that are still in different
-components meet afterwards.
+with a few leaders of its tiles, and only classes that are still in different
+components meet afterwards, in the first tile that they share.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ from ledgermatch.sources.tables import read_table
 SHINGLE_WORDS = 5
 BANDS, HASHES_PER_BAND = 40, 4
 BITMAP_LONGS = 8
+#: Leaders that a class is compared with in each turn, before all that are still apart meet.
+LEADERS = (1, 2, 4, 8)
 _draw = np.random.default_rng(9)
 _FACTORS = _draw.integers(0, 1 << 31, BANDS * HASHES_PER_BAND, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _OFFSETS = _draw.integers(0, 1 << 32, BANDS * HASHES_PER_BAND, dtype=np.uint32)
@@ -161,24 +163,28 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     classes = rows.where("n > 0").groupBy("class").agg(F.min(F.struct("place", "tie", "n", "bits", "bands")).alias("first"), F.count(F.lit(1)).alias("size"))
     classes = materialize(classes.select("class", "first.*", "size"), "classes")
     same = Window.partitionBy("key")
-    tiles = classes.select("class", F.explode("bands").alias("key"))
-    tiles = tiles.withColumns({"low": F.min("class").over(same), "high": F.max("class").over(same)})
-    tiles = materialize(tiles.where("low <> high"), "tiles")
+    tiles = classes.select("class", F.posexplode("bands").alias("band", "key"))
+    shared = F.min("class").over(same) < F.max("class").over(same)
+    tiles = materialize(tiles.withColumn("shared", shared).where("shared").drop("shared"), "tiles")
     components = materialize(tiles.select("class").distinct().withColumn("component", F.col("class")), "alone")
     sets = materialize(sets_of(docs, classes.join(components, "class").select("place", "tie", "class", "n", "bits")), "sets")
 
-    for leader in ("low", "high"):
-        of_leader = components.select(F.col("class").alias(leader), F.col("component").alias("other"))
-        apart = tiles.join(components, "class").join(of_leader, leader).where("component <> other")
-        pairs = apart.groupBy(F.col("class").alias("a")).agg(F.min(leader).alias("b"))
-        components = merge(components, materialize(linked(pairs, sets, percent), f"links_{leader}"))
-
-    placed = tiles.select("class", "key").join(components, "class")
-    mixed = placed.withColumns({"least": F.min("component").over(same), "most": F.max("component").over(same)}).where("least <> most")
-    mixed = materialize(mixed.join(sets.select("class", "n", "bits"), "class").select("key", "class", "component", "n", "bits"), "mixed")
+    for turn, most in enumerate(LEADERS):
+        lot = F.struct(F.xxhash64("class", F.lit(turn)).alias("lot"), "class", "component")
+        met = tiles.join(components, "class").withColumn("leader", F.min(lot).over(same)).where("component <> leader.component")
+        leaders = F.slice(F.array_sort(F.collect_set("leader")), 1, most)
+        pairs = met.groupBy("class").agg(leaders.alias("leaders")).select(F.col("class").alias("a"), F.explode("leaders.class").alias("b"))
+        components = merge(components, materialize(linked(pairs, sets, percent), f"links_{turn}"))
+
+    placed = tiles.join(components, "class")
+    apart = F.min("component").over(same) < F.max("component").over(same)
+    mixed = placed.withColumn("apart", apart).where("apart").drop("apart").join(classes.select("class", "n", "bits", "bands"), "class")
+    mixed = materialize(mixed, "mixed")
     x, y = mixed.alias("x"), mixed.alias("y")
-    met = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.class") < F.col("y.class")) & (F.col("x.component") != F.col("y.component")) & may_link("x", "y", percent))
-    pairs = met.select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct()
+    fits = (F.col("x.class") < F.col("y.class")) & (F.col("x.component") != F.col("y.component")) & may_link("x", "y", percent)
+    before = [F.slice(f"{name}.bands", F.lit(1), F.col("x.band")) for name in "xy"]
+    met = x.join(y, (F.col("x.key") == F.col("y.key")) & fits & ~F.arrays_overlap(*before))
+    pairs = met.select(F.col("x.class").alias("a"), F.col("y.class").alias("b"))
     components = merge(components, materialize(linked(pairs, sets, percent), "links"))
 
     least = classes.join(components, "class", "left").withColumn("component", F.coalesce("component", "class"))
