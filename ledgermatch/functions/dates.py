@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 # that holds the date).  Month-first comes before day-first, so 03/04/2018 is
 # 4 March and 13/04/2018 is 13 April.
 DATE_READINGS = (
-    (r"^\d{4}-\d{1,2}-\d{1,2}( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?$", "yyyy-M-d"),
+    (r"^\d{4}-\d{2}-\d{2}( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?$", "yyyy-MM-dd"),
     (r"^\d{1,2}/\d{1,2}/\d{4}$", "M/d/yyyy"),
     (r"^\d{1,2}/\d{1,2}/\d{4}$", "d/M/yyyy"),
     (r"^\d{1,2}-[A-Za-z]{3}-\d{4}$", "d-MMM-yyyy"),

@@ -54,10 +54,12 @@ def pivot_with_grand_total(
 def order_report(pivot: DataFrame, keys: Sequence[str], per: Sequence[str] = ("run_id",)) -> DataFrame:
     """Rows of each run together, sorted by the keys with the total row last, for writing.
 
-    Sorting happens within each run's partition, so no global sort is needed.
+    Rows are dealt by ranges of run and key, so a large run spreads over several
+    tasks whose files follow each other in order.
     """
     is_total = (F.col(keys[0]) == GRAND_TOTAL) & (F.col(keys[-1]) == "")
-    return pivot.repartition(*per).sortWithinPartitions(*per, is_total.asc(), *keys)
+    order = [*map(F.col, per), is_total.asc(), *map(F.col, keys)]
+    return pivot.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def pivot_by_invoice(labelled: DataFrame, per: Sequence[str] = ("run_id",)) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgermatch.functions.amounts import total_tax
 from ledgermatch.functions.dates import fiscal_year
 from ledgermatch.operators.ordinals import SIDE
-from ledgermatch.plans.ledger import ledger, reconcile_ledgers
+from ledgermatch.plans.ledger import ledger, labelled_lines
 from ledgermatch.sources.tables import read_table, register_lines
 
 # HyperLogLog sketch size: 2^14 buckets, about 0.8% relative standard error.
@@ -51,7 +51,7 @@ def approx_daily_unique_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_tax_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median, 90th and 99th percentile of positive line tax per ledger and label."""
-    labelled = reconcile_ledgers(spark, data_dir).filter(F.col("totaltax") > 0)
+    labelled = labelled_lines(spark, data_dir).filter(F.col("totaltax") > 0)
     q = F.percentile_approx("totaltax", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     grouped = labelled.groupBy(SIDE, "Final_Remarks").agg(q.alias("q"))
     return grouped.select(

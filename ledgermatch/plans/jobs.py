@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from ledgermatch.operators.ordinals import SIDE
 from ledgermatch.operators.report import order_report, pivot_by_invoice, pivot_by_year
-from ledgermatch.plans.ledger import reconcile_ledgers
+from ledgermatch.plans.ledger import labelled_lines
 from ledgermatch.operators.prepare import ReconcileOptions
 from ledgermatch.operators.reconcile import reconcile
+from ledgermatch.session import materialize
 from ledgermatch.sources.sinks import default_table_location, write_table
-from ledgermatch.sources.tables import portal_lines, register_lines
+from ledgermatch.sources.tables import portal_lines, read_stored, register_lines
 
-# Runs are merged into the stored ledger in this many batches by default.
-DEFAULT_BATCHES = 4
+STORED_LINES = f"run_id bigint, {SIDE} string, row_id bigint, Final_Remarks string, totaltax bigint"
 
 
 def reconcile_report_tables(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -29,17 +29,17 @@ def reconcile_report_tables(spark: SparkSession, data_dir: str, folder: str | No
     equal the labelled ledger's as stored.
     """
     base = folder or default_table_location(spark, "reports", data_dir)
-    labelled = reconcile_ledgers(spark, data_dir)
+    labelled = labelled_lines(spark, data_dir)
     write_table(labelled, f"{base}/Main_Output", partition_by="run_id")
     runs = register_lines(spark, data_dir).select("run_id").unionByName(
         portal_lines(spark, data_dir).select("run_id")
     ).distinct()
     stored = spark.read.parquet(f"{base}/Main_Output").join(runs, "run_id", "left_semi")
     invoice_keys, year_keys = ["Final_Remarks", "ctinno", "invoiceno"], ["Final_Remarks", "FY"]
-    write_table(order_report(pivot_by_invoice(stored), invoice_keys), f"{base}/Aggregation", partition_by="run_id")
-    write_table(order_report(pivot_by_year(stored), year_keys), f"{base}/Summary", partition_by="run_id")
+    write_table(order_report(pivot_by_invoice(stored), invoice_keys), f"{base}/Aggregation", partition_by="run_id", ordered=True)
+    write_table(order_report(pivot_by_year(stored), year_keys), f"{base}/Summary", partition_by="run_id", ordered=True)
     summary = spark.read.parquet(f"{base}/Summary").join(runs, "run_id", "left_semi")
-    return summary.select("run_id", "Final_Remarks", "FY", "Invoice", "Portal")
+    return summary.select(F.col("run_id").cast("long"), "Final_Remarks", "FY", "Invoice", "Portal")
 
 
 def batch_of_run(run_id, batches: int):
@@ -52,37 +52,32 @@ def merge_runs(labelled: DataFrame, store: str) -> None:
     write_table(labelled, store, partition_by="run_id")
 
 
-def report_upsert_by_run(
-    spark: SparkSession,
-    data_dir: str,
-    store: str | None = None,
-    batches: int = DEFAULT_BATCHES,
-) -> DataFrame:
-    """Keep a stored labelled ledger current by merging runs batch by batch.
+def run_contents(lines: DataFrame) -> DataFrame:
+    """Per run, what its lines hold: their number and two order-free checksums."""
+    line = F.xxhash64(*lines.columns)
+    return lines.groupBy("run_id").agg(
+        F.concat_ws("-", F.count(F.lit(1)), F.bit_xor(line), F.sum(line.bitwiseAND(F.lit(0xFFFFFFFF)))).alias("contents")
+    )
 
-    Each batch of whole runs is reconciled and merged: the stored rows of its
-    runs are replaced, other runs are untouched, so repeating a batch changes
-    nothing.  A marker per merged batch lets a restarted job go on with the
-    next unmerged batch.
+
+def report_upsert_by_run(spark: SparkSession, data_dir: str, store: str | None = None, batches: int = 1) -> DataFrame:
+    """Keep a stored labelled ledger current: new and re-sent runs replace all stored rows of the same run.
+
+    A run is merged when its lines differ from those last merged, so repeating the
+    job changes nothing.  Runs are reconciled whole, in ``batches`` groups; what
+    was merged is noted after each, so a restarted job goes on with the rest.
     """
     store = store or default_table_location(spark, "labelled_store", data_dir)
     register, portal = register_lines(spark, data_dir), portal_lines(spark, data_dir)
+    now = run_contents(register).join(run_contents(portal).withColumnRenamed("contents", "portal"), "run_id", "full")
+    now = now.select("run_id", F.concat_ws("|", F.coalesce("contents", F.lit("")), F.coalesce("portal", F.lit(""))).alias("contents"))
+    merged = read_stored(spark, f"{store}_merged", "run_id bigint, contents string")
+    changed = materialize(now.join(merged, ["run_id", "contents"], "left_anti"), "changed_runs")
     for batch in range(batches):
-        marker = f"{store}_merged/batches={batches}/batch={batch}"
-        if _exists(spark, marker):
+        runs = changed.where(batch_of_run(F.col("run_id"), batches) == batch)
+        if runs.isEmpty():
             continue
-        in_batch = batch_of_run(F.col("run_id"), batches) == batch
-        labelled = reconcile(register.filter(in_batch), portal.filter(in_batch), ReconcileOptions())
-        merge_runs(labelled, store)
-        spark.range(1).select(F.lit(batch).alias("batch")).write.mode("overwrite").parquet(marker)
-    runs = register.select("run_id").unionByName(portal.select("run_id")).distinct()
-    stored = spark.read.parquet(store).join(runs, "run_id", "left_semi")
-    return stored.select("run_id", SIDE, "row_id", "Final_Remarks", "totaltax")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(1).count()
-        return True
-    except Exception:
-        return False
+        lines = (table.join(runs.select("run_id"), "run_id", "left_semi") for table in (register, portal))
+        merge_runs(reconcile(*lines, ReconcileOptions()), store)
+        write_table(runs, f"{store}_merged", partition_by="run_id")
+    return read_stored(spark, store, STORED_LINES).join(now, "run_id", "left_semi")

@@ -32,6 +32,7 @@ from ledgermatch.operators.prepare import (
 )
 from ledgermatch.operators.reconcile import build_ledger, labelled_ledger, reconcile_stacked
 from ledgermatch.operators.matching import STAGE_KEYS
+from ledgermatch.sources.sinks import default_table_location, write_table
 from ledgermatch.sources.tables import portal_lines, register_lines
 
 LINE_KEY = (SIDE, "row_id", "run_id")
@@ -47,11 +48,21 @@ def detail(spark: SparkSession, data_dir: str, options: ReconcileOptions = Recon
     return reconcile_stacked(ledger(spark, data_dir, options), options)
 
 
-def reconcile_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
+def labelled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled ledger: every line of every run with one outcome; each run is reconciled alone."""
     return labelled_ledger(detail(spark, data_dir))
 
 
+def reconcile_ledgers(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the labelled ledger as a table partitioned by run, and return its rows as stored."""
+    labelled = labelled_lines(spark, data_dir)
+    path = path or default_table_location(spark, "labelled_ledger", data_dir)
+    write_table(labelled, path, partition_by="run_id")
+    runs = register_lines(spark, data_dir).select("run_id").unionByName(portal_lines(spark, data_dir).select("run_id"))
+    stored = spark.read.schema(labelled.schema).parquet(path).join(runs.distinct(), "run_id", "left_semi")
+    return stored.select(labelled.columns)
+
+
 def reconcile_single_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled ledger when all lines form one run (run_id is passed through, in no key)."""
     return labelled_ledger(detail(spark, data_dir, ReconcileOptions(per_run=False)))

@@ -10,7 +10,7 @@ from __future__ import annotations
 # Register date text read by the ordered readings (month-first before day-first).
 PARSED_DATE_SQL = """
 CASE
-  WHEN regexp_full_match(invoice_date, '\\d{4}-\\d{1,2}-\\d{1,2}( ([01]\\d|2[0-3]):[0-5]\\d:[0-5]\\d)?')
+  WHEN regexp_full_match(invoice_date, '\\d{4}-\\d{2}-\\d{2}( ([01]\\d|2[0-3]):[0-5]\\d:[0-5]\\d)?')
     THEN CAST(try_strptime(split_part(invoice_date, ' ', 1), '%Y-%m-%d') AS DATE)
   WHEN regexp_full_match(invoice_date, '\\d{1,2}/\\d{1,2}/\\d{4}')
     THEN CAST(coalesce(try_strptime(invoice_date, '%m/%d/%Y'), try_strptime(invoice_date, '%d/%m/%Y')) AS DATE)

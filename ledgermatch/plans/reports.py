@@ -32,7 +32,7 @@ from ledgermatch.operators.reconcile import labelled_ledger
 from ledgermatch.operators.report import pivot_by_invoice as invoice_pivot
 from ledgermatch.operators.report import pivot_by_year as year_pivot
 from ledgermatch.operators.report import pivot_with_grand_total, side_count, side_sum
-from ledgermatch.plans.ledger import detail, ledger, reconcile_ledgers
+from ledgermatch.plans.ledger import detail, ledger, labelled_lines
 
 TOP_SUPPLIERS = 20
 
@@ -44,24 +44,24 @@ def is_matched_label() -> Column:
 
 def pivot_by_invoice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aggregation report: tax per label, supplier and number per ledger, and a grand total per run."""
-    return invoice_pivot(reconcile_ledgers(spark, data_dir))
+    return invoice_pivot(labelled_lines(spark, data_dir))
 
 
 def pivot_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary report: tax per label and fiscal year per ledger, and a grand total per run."""
-    return year_pivot(reconcile_ledgers(spark, data_dir))
+    return year_pivot(labelled_lines(spark, data_dir))
 
 
 def label_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and tax per run, ledger and label."""
-    return reconcile_ledgers(spark, data_dir).groupBy("run_id", SIDE, "Final_Remarks").agg(
+    return labelled_lines(spark, data_dir).groupBy("run_id", SIDE, "Final_Remarks").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("totaltax").cast("long").alias("tax")
     )
 
 
 def one_sided_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines found in one ledger only, for follow-up with suppliers."""
-    rows = reconcile_ledgers(spark, data_dir).filter(F.col("Final_Remarks").isin(REGISTER_ONLY, PORTAL_ONLY))
+    rows = labelled_lines(spark, data_dir).filter(F.col("Final_Remarks").isin(REGISTER_ONLY, PORTAL_ONLY))
     return rows.select(
         SIDE, "row_id", "run_id", "ctinno", "invoiceno", "invoice_date", "FY", "taxablevalue", "totaltax"
     )
@@ -83,7 +83,7 @@ def _supplier_status(labelled: DataFrame) -> DataFrame:
 
 def supplier_reconciliation_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and supplier: each ledger's tax, the matched part and the gap."""
-    return _supplier_status(reconcile_ledgers(spark, data_dir))
+    return _supplier_status(labelled_lines(spark, data_dir))
 
 
 def top_mismatch_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def top_mismatch_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     The rank filter lets Spark keep only each partition's best 20 per run
     before the shuffle, so a run with many suppliers never lands whole in one task.
     """
-    status = _supplier_status(reconcile_ledgers(spark, data_dir))
+    status = _supplier_status(labelled_lines(spark, data_dir))
     unmatched = F.abs(
         (F.col("register_tax") - F.col("matched_register")) - (F.col("portal_tax") - F.col("matched_portal"))
     )
@@ -134,7 +134,7 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_fy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per company and fiscal year over all its runs: matched and unmatched tax per ledger."""
-    labelled = reconcile_ledgers(spark, data_dir)
+    labelled = labelled_lines(spark, data_dir)
     m = is_matched_label()
 
     def part(matched: Column, side: str) -> Column:
@@ -152,7 +152,7 @@ def company_fy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def excess_tax_by_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and supplier, tax on lines labelled as excess in the portal or in the register."""
-    labelled = reconcile_ledgers(spark, data_dir).filter(
+    labelled = labelled_lines(spark, data_dir).filter(
         F.col("Final_Remarks").isin(EXCESS_IN_PORTAL, EXCESS_IN_INVOICE)
     )
     return labelled.groupBy("run_id", "ctinno", "Final_Remarks").agg(
@@ -241,7 +241,7 @@ def supplier_year_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     ``gap`` is unmatched register tax minus unmatched portal tax; following
     it across years shows whether a supplier's filings are catching up.
     """
-    labelled = reconcile_ledgers(spark, data_dir)
+    labelled = labelled_lines(spark, data_dir)
     unmatched = ~is_matched_label()
 
     def part(cond: Column, side: str) -> Column:

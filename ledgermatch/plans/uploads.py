@@ -90,4 +90,4 @@ def reconcile_uploaded_files(spark: SparkSession, data_dir: str, folder: str | N
         partition_by="upload_id",
     )
     summary = spark.read.parquet(paths["Summary"]).join(uploads, "upload_id", "left_semi")
-    return summary.select("upload_id", "Final_Remarks", "FY", "Invoice", "Portal")
+    return summary.select(F.col("upload_id").cast("long"), "Final_Remarks", "FY", "Invoice", "Portal")

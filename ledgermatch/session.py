@@ -27,7 +27,7 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     Cuts the lineage so later steps plan against a short scan and survive lost
     executors without recomputing earlier steps.  The copy is a Parquet table
     under the session's checkpoint folder; without one, the rows are persisted
-    to memory and disk instead.
+    to memory and disk instead.  Copies are deleted when the session's process ends.
     """
     spark = df.sparkSession
     root = checkpoint_root(spark)
@@ -35,9 +35,16 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
         return df.persist(StorageLevel.MEMORY_AND_DISK)
     path = f"{root.rstrip('/')}/ledgermatch/{uuid.uuid4().hex}/{name}"
     df.write.mode("errorifexists").parquet(path)
+    _remove_at_exit(spark, path)
     return spark.read.parquet(path)
 
 
+def _remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have the session's file system delete a copy that this run wrote when the session's process ends."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(target)
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, scratch: str | None = None) -> SparkSession:
     """A local session for command-line runs; the web UI stays off."""
     builder = (

@@ -11,6 +11,8 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgermatch.session import materialize
+
 WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
 
 
@@ -25,8 +27,14 @@ def default_table_location(spark: SparkSession, name: str, source: str = "") ->
     return f"{root.rstrip('/')}/ledgermatch/{name}/{tag}"
 
 
-def write_table(df: DataFrame, path: str, *, partition_by: str | None = None, fmt: str = "parquet") -> None:
-    """Write ``df`` to ``path``; with ``partition_by`` only the partitions in ``df`` are replaced."""
+def write_table(df: DataFrame, path: str, *, partition_by: str | None = None, fmt: str = "parquet", ordered: bool = False) -> None:
+    """Write ``df`` to ``path``; with ``partition_by`` only the partitions in ``df`` are replaced.
+
+    Rows are computed once into a copy, then those of one partition value are
+    brought together, so each gets few files; a large one is still split over tasks.  ``ordered`` rows stay as dealt.
+    """
+    if partition_by is not None and not ordered:
+        df = materialize(df, "rows").hint("rebalance", partition_by)
     writer = df.write.format(fmt).mode("overwrite")
     if partition_by is not None:
         writer = writer.partitionBy(partition_by).option("partitionOverwriteMode", "dynamic")
@@ -34,11 +42,11 @@ def write_table(df: DataFrame, path: str, *, partition_by: str | None = None, fm
 
 
 def write_report(tables: dict[str, DataFrame], folder: str, *, partition_by: str | None = "run_id", fmt: str = "parquet") -> dict[str, str]:
-    """Write each named report table to its own folder under ``folder``; returns the paths."""
+    """Write each named, sorted report table to its own folder under ``folder``; returns the paths."""
     paths = {}
     for name, df in tables.items():
         path = f"{folder.rstrip('/')}/{name}"
-        write_table(df, path, partition_by=partition_by, fmt=fmt)
+        write_table(df, path, partition_by=partition_by, fmt=fmt, ordered=True)
         paths[name] = path
     return paths
 

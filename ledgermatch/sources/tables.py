@@ -6,7 +6,9 @@ reads nothing else.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 REGISTER_COLUMNS = (
     "row_id",
@@ -57,6 +59,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table that a job keeps at ``path``, with the columns and types of ``schema``; empty before its first write."""
+    empty = spark.createDataFrame([], schema)
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return empty
+    return stored.select(*[F.col(f.name).cast(f.dataType) for f in empty.schema])
+
+
 def register_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company's purchase register lines."""
     return read_table(spark, data_dir, "register_lines")

@@ -82,21 +82,23 @@ SIDE_COLUMNS = {"register": REGISTER_CSV_COLUMNS, "portal": PORTAL_CSV_COLUMNS}
 SIDE_AMOUNTS = {"register": REGISTER_AMOUNTS, "portal": PORTAL_AMOUNTS}
 
 # One raw field: a quoted part (its closing quote may be missing) with any
-# unquoted tail, or plain text without commas.
-_FIELD = r'"(?:[^"]|"")*"?[^,]*|[^,]*'
-_FIELDS = rf"(?:^|,)({_FIELD})"
-_QUOTED = r'^"((?:[^"]|"")*)"?(.*)$'
+# unquoted tail, or plain text without commas.  Possessive repeats keep the
+# matcher's stack flat on long fields.  Every field follows a comma, as the
+# line gets one in front.
+_IN_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+_FIELDS = rf',("{_IN_QUOTES}"?[^,]*+|[^,]*+)'
+_QUOTED = rf'(?s)^"({_IN_QUOTES})"?(.*)$'
 
 FILE_KEY = ("upload_id", "side")
 
 
 def strip_carriage_return(line: Column) -> Column:
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def raw_fields(line: Column) -> Column:
     """The line's fields as written, quotes still in place."""
-    return F.regexp_extract_all(line, F.lit(_FIELDS), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELDS), 1)
 
 
 def unquote(field: Column) -> Column:

@@ -22,16 +22,17 @@ from ledgermatch.operators.ordinals import SIDE
 from ledgermatch.operators.prepare import ReconcileOptions, portal_ledger, register_ledger
 from ledgermatch.operators.reconcile import labelled_ledger, reconcile_stacked
 from ledgermatch.sources.sinks import default_table_location, write_table
-from ledgermatch.streaming.sources import run_to_end, state_location, stream_table
+from ledgermatch.sources.tables import read_stored
+from ledgermatch.streaming.sources import run_to_end, progress_location, stream_table
 
 SIGNUP = "signup"
 
 
-def _start(stream: DataFrame, job: str, spark: SparkSession, data_dir: str, handler, mode: str = "append"):
+def _start(stream: DataFrame, output: str, data_dir: str, handler, mode: str = "append"):
     query = (
         stream.writeStream.outputMode(mode)
         .foreachBatch(handler)
-        .option("checkpointLocation", state_location(spark, job, data_dir))
+        .option("checkpointLocation", progress_location(output, data_dir))
         .trigger(availableNow=True)
         .start()
     )
@@ -44,13 +45,6 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     write_table(tagged, path, partition_by="batch_id")
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
-
-
 def stream_daily_signups(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Daily signup counts kept current as events stream in; late events update their day.
 
@@ -68,8 +62,8 @@ def stream_daily_signups(spark: SparkSession, data_dir: str, folder: str | None
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_table(batch.withColumn("part_day", F.col("day")), out, partition_by="part_day")
 
-    _start(counts, "daily_signups", spark, data_dir, handle, mode="update")
-    result = _read_or_empty(spark, out, "day date, events bigint")
+    _start(counts, out, data_dir, handle, mode="update")
+    result = read_stored(spark, out, "day date, events bigint")
     return result.select("day", F.col("events").cast("long"))
 
 
@@ -91,7 +85,7 @@ def stream_greeting_log_totals(spark: SparkSession, data_dir: str, folder: str |
     def handle(batch: DataFrame, batch_id: int) -> None:
         month = F.date_format("bday", "yyyy-MM")
         rows = batch.dropDuplicates().withColumn("month", month)
-        seen = _read_or_empty(spark, seen_path, LOG_SCHEMA + ", month string")
+        seen = read_stored(spark, seen_path, LOG_SCHEMA + ", month string")
         months = rows.select("month").distinct()
         known = seen.join(months, "month", "left_semi")
         same = [rows[c].eqNullSafe(known[c]) for c in rows.columns]
@@ -102,8 +96,8 @@ def stream_greeting_log_totals(spark: SparkSession, data_dir: str, folder: str |
         write_table(totals, totals_path, partition_by="month")
 
     month_of_day = F.date_format("day", "yyyy-MM")
-    _start(log, "greeting_log_totals", spark, data_dir, handle)
-    result = _read_or_empty(
+    _start(log, base, data_dir, handle)
+    result = read_stored(
         spark, totals_path, "account_id bigint, day date, runs bigint, greetings bigint, last_bday timestamp"
     )
     return result.select("account_id", "day", "runs", "greetings", "last_bday")
@@ -116,8 +110,8 @@ def stream_page_counts(spark: SparkSession, data_dir: str, log_path: str | None
     counts = pages.select(
         "page_id", "account_id", F.col("captured_at").alias("bday"), greeting_boxes(F.col("html")).alias("tcount")
     )
-    _start(counts, "page_counts", spark, data_dir, lambda df, i: _write_batch(df, log, i))
-    result = _read_or_empty(spark, log, "page_id bigint, account_id bigint, bday timestamp, tcount bigint")
+    _start(counts, log, data_dir, lambda df, i: _write_batch(df, log, i))
+    result = read_stored(spark, log, "page_id bigint, account_id bigint, bday timestamp, tcount bigint")
     return result.select("page_id", "account_id", "bday", "tcount")
 
 
@@ -146,10 +140,10 @@ def stream_register_intake(spark: SparkSession, data_dir: str, folder: str | Non
         _write_batch(checked.filter(F.col("reason").isNull()), f"{base}/ledger", batch_id)
         _write_batch(checked.filter(F.col("reason").isNotNull()), f"{base}/quarantine", batch_id)
 
-    _start(lines, "register_intake", spark, data_dir, handle)
+    _start(lines, base, data_dir, handle)
     schema = "row_id bigint, run_id bigint, parsed_date date, reason string"
-    both = _read_or_empty(spark, f"{base}/ledger", schema).select("row_id", "run_id", "parsed_date", "reason")
-    bad = _read_or_empty(spark, f"{base}/quarantine", schema).select("row_id", "run_id", "parsed_date", "reason")
+    both = read_stored(spark, f"{base}/ledger", schema).select("row_id", "run_id", "parsed_date", "reason")
+    bad = read_stored(spark, f"{base}/quarantine", schema).select("row_id", "run_id", "parsed_date", "reason")
     return both.unionByName(bad).select(
         "row_id", "run_id", F.col("parsed_date").alias("invoice_date"), "reason"
     )
@@ -179,6 +173,5 @@ def stream_run_reconcile(spark: SparkSession, data_dir: str, folder: str | None
         labelled = labelled_ledger(reconcile_stacked(stored, options))
         write_table(labelled, labels_path, partition_by="run_id")
 
-    _start(stacked, "run_reconcile", spark, data_dir, handle)
-    result = spark.read.parquet(labels_path)
-    return result.select("run_id", SIDE, "row_id", "Final_Remarks", "totaltax")
+    _start(stacked, base, data_dir, handle)
+    return read_stored(spark, labels_path, f"run_id bigint, {SIDE} string, row_id bigint, Final_Remarks string, totaltax bigint")

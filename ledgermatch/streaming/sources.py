@@ -6,8 +6,6 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgermatch.session import checkpoint_root
-from ledgermatch.sources.sinks import WAREHOUSE_SETTING
 from ledgermatch.sources.tables import table_path
 
 
@@ -28,11 +26,10 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int |
     return reader.parquet(path)
 
 
-def state_location(spark: SparkSession, job: str, source: str) -> str:
-    """Checkpoint folder of a streaming job: under the session's checkpoint folder, else its warehouse."""
-    root = checkpoint_root(spark) or spark.conf.get(WAREHOUSE_SETTING)
+def progress_location(output: str, source: str) -> str:
+    """Checkpoint folder of a stream from ``source``: beside its output, so every output has its own progress."""
     tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return f"{root.rstrip('/')}/ledgermatch-streams/{job}/{tag}"
+    return f"{output.rstrip('/')}_progress/{tag}"
 
 
 def run_to_end(query) -> None:

@@ -103,3 +103,31 @@ def test_written_pivots_sorted_with_total_last(spark, data_root, scratch_dir):
         keys = [(r.Final_Remarks, r.FY) for r in part]
         assert keys[-1] == ("GrandTotal", "")
         assert keys[:-1] == sorted(keys[:-1])
+
+
+def test_upsert_takes_new_and_resent_runs(spark, data_root, scratch_dir):
+    folder, cols = small(data_root), ["run_id", "Datasource", "row_id", "Final_Remarks", "totaltax"]
+    tables = {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in ("register_lines", "portal_lines")}
+    first, second = [r.run_id for r in tables["register_lines"].groupBy("run_id").count().orderBy("count").limit(2).collect()]
+    sent = [
+        F.col("run_id") == first,
+        (F.col("run_id") == first) & (F.col("row_id") % 2 == 0),
+        F.col("run_id").isin(first, second),
+    ]
+    for turn, part in enumerate(sent):
+        now = f"{scratch_dir}/in{turn}"
+        for name, table in tables.items():
+            table.where(part).write.parquet(f"{now}/{name}.parquet")
+        stored = jobs.report_upsert_by_run(spark, now, f"{scratch_dir}/store", batches=2)
+        assert key_rows(stored, cols) == key_rows(ledger.labelled_lines(spark, now), cols)
+
+
+def test_streams_fill_every_output_and_take_late_lines(spark, data_root, scratch_dir):
+    lines = spark.read.parquet(f"{small(data_root)}/register_lines.parquet")
+    path = f"{scratch_dir}/in/register_lines.parquet"
+    lines.where("row_id % 3 <> 0").write.parquet(path)
+    early = lines.where("row_id % 3 <> 0").count()
+    for out in "ab":
+        assert streams.stream_register_intake(spark, f"{scratch_dir}/in", f"{scratch_dir}/{out}").count() == early
+    lines.where("row_id % 3 = 0").write.mode("append").parquet(path)
+    assert streams.stream_register_intake(spark, f"{scratch_dir}/in", f"{scratch_dir}/a").count() == lines.count()

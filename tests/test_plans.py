@@ -17,7 +17,7 @@ def plan_text(df) -> str:
 
 
 def test_reconcile_shuffles_once_without_python(spark, data_root):
-    plan = plan_text(ledger.reconcile_ledgers(spark, os.path.join(data_root, "sf0.001")))
+    plan = plan_text(ledger.labelled_lines(spark, os.path.join(data_root, "sf0.001")))
     assert plan.count("Exchange hashpartitioning") == 1
     assert "SortMergeJoin" not in plan and "BroadcastHashJoin" not in plan
     assert "EvalPython" not in plan and "PythonUDF" not in plan

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import csv
+import os
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from ledgermatch.plans import uploads
 from ledgermatch.sources.uploads import file_check, split_lines, typed_ledger
 
 LINE_SCHEMA = "line_id bigint, upload_id bigint, file_name string, side string, line_no int, line string"
@@ -88,3 +91,47 @@ def test_portal_dates_day_first(spark):
     assert str(r.invoice_date) == "2018-04-05"
     assert r.rate == Decimal("18.00") and r.cess is None
     assert good.filter(F.col("row_id") == 2).count() == 1
+
+
+def test_fields_agree_with_a_csv_reader(spark):
+    lines = [
+        HEADER,
+        ",27-Jul-2018,Made Up Stores,4,5,6,7,8,9",
+        ",,c,4,5,6,7,8,",
+        '"' + "x" * 100_000 + '",2,3,4,5,6,7,8,9',
+        '"' + '""' * 20_000 + '",2,3,4,5,6,7,8,9',
+        '"a,b"tail,2,3,4,5,6,7,8,9',
+    ]
+    split = split_lines(upload(spark, lines)).where("line_no > 1").orderBy("line_no").collect()
+    assert [r["values"] for r in split] == list(csv.reader(lines[1:]))
+
+
+def test_one_carriage_return_ends_a_line(spark):
+    split = split_lines(upload(spark, [HEADER, "\r", "\r\r"])).orderBy("line_no").collect()
+    assert [r.status for r in split] == ["header", "blank", "kept"]
+
+
+def test_every_stored_line_splits_like_a_csv_reader(spark, data_root):
+    lines = spark.read.parquet(os.path.join(data_root, "sf0.01", "upload_lines.parquet"))
+    for row in split_lines(lines).where("text <> ''").select("text", "values").collect():
+        assert row["values"] == next(csv.reader([row.text])), row.text
+
+
+def test_uploads_are_reconciled_from_their_lines(spark, scratch_dir):
+    """Made-up files: one matching invoice, one without a first field, an unreadable date and a line that is too long."""
+    tax_id, portal_head = "27ABCDE1234F1Z5", ",".join(f"Column {i}" for i in range(18))
+    register = [
+        HEADER,
+        f"27AAAAA0000A1Z5,27-Jul-2018,One,INV1,{tax_id},1000,90,90,0",
+        f",28-Jul-2018,One,INV2,{tax_id},500,45,45,0",
+        f"27AAAAA0000A1Z5,2018-4-1,One,INV3,{tax_id},500,45,45,0",
+        f"27AAAAA0000A1Z5,28-Jul-2018,One,INV4,{tax_id},500,45,45,0,more,again",
+    ]
+    portal = [portal_head, f"27AAAAA0000A1Z5,072018,{tax_id},One,Y,INV1,1180,27-07-2018,27-Home,Regular,N,1,18,1000,0,90,90,0"]
+    rows = upload(spark, register, upload_id=7).unionByName(upload(spark, portal, "portal", 7, 100))
+    rows.write.parquet(f"{scratch_dir}/in/upload_lines.parquet")
+    found = uploads.reconcile_uploaded_files(spark, f"{scratch_dir}/in", f"{scratch_dir}/out").collect()
+    totals = {(r.Final_Remarks, r.FY): (r.Invoice, r.Portal) for r in found}
+    assert totals[("GrandTotal", "")] == (270, 180)
+    assert len(totals) == 3 and (180, 180) in totals.values() and (90, 0) in totals.values()
+    assert [r.line_no for r in spark.read.parquet(f"{scratch_dir}/out/quarantine").collect()] == [4]
