@@ -117,13 +117,15 @@ def rate_of(residuals: list[list[float]], most: float) -> Column:
 def fit_rates(rows: DataFrame, targets: Mapping[str, float] = TARGETS, most: float = 4.0, steps: int = 25, close: float = 0.005) -> Column:
     """Rates whose expected domain tokens come nearest to the target weights.
 
-    The least-squares error of each domain counts relative to its size.  The total
+    The least-squares error of each domain counts relative to its size, or to a
+    twentieth of all tokens if it is smaller.  The total
     is set by the first domain, which keeps the tokens it has.
     """
     columns = [F.sum(F.col("n_tokens") * F.col("chance")[k]) for k in range(len(DOMAINS))]
     now = [x or 0.0 for x in rows.agg(*columns).first()]
     goal = [targets[d] * now[0] / targets[DOMAINS[0]] for d in DOMAINS]
-    size, residuals, held = [max(a, b, 1.0) for a, b in zip(now, goal)], [], now
+    least = max(0.05 * sum(now), 1.0)
+    size, residuals, held = [max(a, b, least) for a, b in zip(now, goal)], [], now
     for _ in range(steps):
         residual = [(h - g) / s for h, g, s in zip(held, goal, size)]
         if max(map(abs, residual)) < close:

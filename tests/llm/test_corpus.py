@@ -157,7 +157,7 @@ def test_fingerprints_follow_edits(docs, texts):
 
 
 def test_mixing_meets_its_targets(spark):
-    rows = [(i, f"plain words {i} " + ("vile " if i % 4 == 0 else "kind ") * 3) for i in range(200)]
+    rows = [(i, f"plain words {i} " + ("vile awful nasty cruel" if i % 4 == 0 else "kind gentle warm calm")) for i in range(200)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     labels = docs.select("doc_id", F.lit(1).alias("quality"), (F.col("doc_id") % 4 == 0).cast("int").alias("toxic")).where("doc_id < 120")
     got = mixing.mix(docs, labels, {"clean": 1.0, "poor": 0.0, "toxic": 0.0}).toPandas()
