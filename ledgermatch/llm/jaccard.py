@@ -196,9 +196,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
 def one_of_each(docs: DataFrame, percent: int = 75) -> DataFrame:
     """One row of each group of near duplicates: the one with the smallest id."""
     groups = near_duplicates(docs, percent)
-    firsts = groups.groupBy("component").agg(F.min(F.struct("place", "tie")).alias("first"))
+    linked_rows = groups.where("n_shingles > 0")
+    kept = linked_rows.groupBy("component").agg(F.min(F.struct("place", "tie")).alias("first")).select("first.*")
     alone = groups.where("n_shingles = 0").select("place", "tie")
-    kept = firsts.join(groups.where("n_shingles > 0").select("component").distinct(), "component").select("first.*")
     rows = docs.withColumns({"_place": id_order(), "_tie": F.xxhash64("text")})
     kept = kept.unionByName(alone).distinct().select(F.col("place").alias("_place"), F.col("tie").alias("_tie"))
     first_of_equal = Window.partitionBy("_place", "_tie").orderBy(F.lit(1))

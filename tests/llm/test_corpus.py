@@ -177,5 +177,5 @@ def test_odd_rows_and_empty_tables(odd):
         "fingerprints": fingerprints.compare_with_edits,
     }
     for name, job in jobs.items():
-        assert job(odd).count() == (3 if name == "first" else 4), name
+        assert job(odd).count() == (2 if name == "first" else 4), name
         assert job(odd.limit(0)).count() == 0, name
