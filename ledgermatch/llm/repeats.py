@@ -15,13 +15,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermatch.llm.text import RangeHasher, Words, byte_values, id_order, signed, text_slices, windows
 from ledgermatch.session import materialize
 
 PLACE = "place long, tie long"
+SPOT = ("place", "tie", "start")
 
 
 @dataclass(frozen=True)
@@ -81,10 +82,10 @@ def parse(docs: DataFrame, units: Units) -> DataFrame:
 
 
 def single_windows(docs: DataFrame, phrases: DataFrame, units: Units) -> DataFrame:
-    """(place, tie, start, content) for every window of the given phrases.
+    """(place, tie, start, content) for every window of the given phrases, where ``content`` is a hash.
 
-    Windows of bytes come with their bytes, in suffix order within each part of
-    the dictionary; windows of words with a hash.
+    Windows of bytes come in suffix order within each part of the dictionary, so
+    equal ones stand side by side.
     """
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,23 +99,14 @@ def single_windows(docs: DataFrame, phrases: DataFrame, units: Units) -> DataFra
                 text = np.repeat(np.repeat(np.arange(len(own)), own.value_lengths().to_numpy()), count)
                 start = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
                 at = start + bounds[text]
-                if units.words:
-                    content = _binary(RangeHasher(values)(at, at + units.window))
-                else:
-                    suffixes = data[at[:, None] + np.arange(units.window)].view(f"V{units.window}").ravel()
-                    order = np.argsort(suffixes, kind="stable")
-                    content, text, start = _binary(suffixes[order]), text[order], start[order]
-                yield pa.RecordBatch.from_arrays([pa.array(place[row + text]), pa.array(tie[row + text]), pa.array(start), content], ["place", "tie", "start", "content"])
+                content = signed(RangeHasher(values)(at, at + units.window))
+                if not units.words:
+                    order = np.argsort(data[at[:, None] + np.arange(units.window)].view(f"V{units.window}").ravel(), kind="stable")
+                    content, text, start = content[order], text[order], start[order]
+                yield pa.RecordBatch.from_arrays([pa.array(place[row + text]), pa.array(tie[row + text]), pa.array(start), pa.array(content)], ["place", "tie", "start", "content"])
 
     lists = phrases.groupBy("place", "tie").agg(F.collect_set(F.struct("start", "count")).alias("ranges"))
-    return docs.join(lists, ["place", "tie"]).select("place", "tie", "text", "ranges").mapInArrow(listed, PLACE + ", start long, content binary")
-
-
-def _binary(values: np.ndarray) -> pa.Array:
-    """An Arrow binary array of fixed-width items."""
-    width = values.dtype.itemsize
-    offsets = np.arange(0, width * len(values) + 1, width, dtype=np.int32)
-    return pa.BinaryArray.from_buffers(pa.binary(), len(values), [None, pa.py_buffer(offsets), pa.py_buffer(values.tobytes())])
+    return docs.join(lists, ["place", "tie"]).select("place", "tie", "text", "ranges").mapInArrow(listed, PLACE + ", start long, content long")
 
 
 def repeated(docs: DataFrame, units: Units, other_documents: bool) -> DataFrame:
@@ -125,17 +117,22 @@ def repeated(docs: DataFrame, units: Units, other_documents: bool) -> DataFrame:
     (place, tie, start, count, source), where source has place, tie and start.
     Rows that repeat a whole document count as that document.
     """
-    spot = F.struct("place", "tie", "start")
-    later = F.col("place") > F.col("source.place") if other_documents else spot > F.col("source")
-    trigger, phrase = Window.partitionBy("trigger"), Window.partitionBy("trigger", "phrase")
-    rows = parse(docs, units).withColumns({
-        "source": F.min(spot).over(phrase),
-        "low": F.min("phrase").over(trigger),
-        "high": F.max("phrase").over(trigger),
-    })
-    rows = rows.withColumns({"later": later, "contested": F.col("low") < F.col("high")}).where("later or contested")
-    rows = materialize(rows.select("place", "tie", "start", "count", "source", "later"), "phrases")
-    single = single_windows(docs, rows.where("not later"), units)
-    single = single.withColumn("source", F.min(spot).over(Window.partitionBy("content"))).where(later)
-    columns = ["place", "tie", "start", "count", "source"]
-    return rows.where("later").select(columns).unionByName(single.withColumn("count", F.lit(1).cast("long")).select(columns))
+    later = F.col("place") > F.col("source.place") if other_documents else F.struct(*SPOT) > F.col("source")
+    phrases = parse(docs, units)
+    triggers = phrases.groupBy("trigger").agg(F.count(F.lit(1)).alias("n"), (F.min("phrase") < F.max("phrase")).alias("contested")).where("n > 1")
+    rows = phrases.join(materialize(triggers.select("trigger", "contested"), "triggers"), "trigger").select(*SPOT, "count", "phrase", "contested")
+    rows = with_source(materialize(rows, "phrases"), "phrase").withColumn("later", F.coalesce(later, F.lit(False)))
+    rows = materialize(rows.where("later or contested").drop("phrase", "contested"), "settled")
+    single = with_source(single_windows(docs, rows.where("not later"), units), "content").where(later).withColumn("count", F.lit(1).cast("long"))
+    columns = [*SPOT, "count", "source"]
+    return rows.where("later").select(columns).unionByName(single.select(columns))
+
+
+def with_source(rows: DataFrame, key: str) -> DataFrame:
+    """Add ``source``, the first spot that has the row's ``key``, or null where no other row has it.
+
+    First spots are combined before they are shuffled, and written, so that the join
+    reads them on their own and can split a key that many rows share over tasks.
+    """
+    first = rows.groupBy(key).agg(F.min(F.struct(*SPOT)).alias("source"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    return rows.join(materialize(first.select(key, "source"), "sources"), key, "left")
