@@ -2,9 +2,10 @@
 
 Documents start in a shard by hash.  Equal texts are linked.  In every round
 each part of a group of links asks for the shard that holds most of its group;
-requests beyond a shard's room are turned down by lot.  At the end every shard
-gets the same number of documents, at most one apart: documents without links
-and the overflow fill the gaps.  All steps are DataFrame operations.
+requests beyond a shard's room are turned down by lot, and the last round grants
+them all.  At the end every shard gets the same number of documents, at most one
+apart: documents without links and the overflow, in whole groups, fill the gaps.
+All steps are DataFrame operations.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgermatch.session import materialize
 from ledgermatch.sources.tables import read_table
 
-ROWS_PER_BLOCK = 50_000
+ROWS_PER_BLOCK = 2_000
 
 
 def number_rows(df: DataFrame, within: str, order: str, row: str, total: int) -> DataFrame:
@@ -37,6 +38,21 @@ def _by_shard(values: list[int], shard: str = "shard") -> Column:
     return F.element_at(F.array(*map(F.lit, values)), F.col(shard) + 1)
 
 
+def granted(flows: dict[tuple[int, int], int], shards: int, capacity: int) -> list[float]:
+    """The share of requests that each shard can grant; ``flows`` has the rows by (present, wanted) shard.
+
+    A shard's room counts the rows that the others let leave it, so full shards
+    can exchange rows.
+    """
+    load = [sum(n for (i, _), n in flows.items() if i == j) for j in range(shards)]
+    asked = [sum(n for (i, k), n in flows.items() if k == j != i) for j in range(shards)]
+    share = [1.0] * shards
+    for _ in range(50):
+        left = [sum(n * share[k] for (i, k), n in flows.items() if i == j != k) for j in range(shards)]
+        share = [min(1.0, max(0.0, capacity - load[j] + left[j]) / max(asked[j], 1)) for j in range(shards)]
+    return share
+
+
 def propagate(cells: DataFrame, shards: int, capacity: int, rounds: int) -> DataFrame:
     """Move cells (parts of a group that started in one shard, with ``n`` rows) towards their group's main shard."""
     for turn in range(rounds):
@@ -44,16 +60,10 @@ def propagate(cells: DataFrame, shards: int, capacity: int, rounds: int) -> Data
         tie = F.pmod(F.col("shard") + F.col("text_key"), F.lit(shards))
         wanted = held.groupBy("text_key").agg(F.max_by("shard", F.struct("held", tie)).alias("wanted"))
         asked = cells.join(wanted, "text_key")
-        flows = asked.groupBy("shard", "wanted").agg(F.sum("n").alias("n")).collect()
-        moving = sum(f["n"] for f in flows if f["shard"] != f["wanted"])
-        if not moving:
+        flows = {(f["shard"], f["wanted"]): f["n"] for f in asked.groupBy("shard", "wanted").agg(F.sum("n").alias("n")).collect()}
+        if all(present == wanted for present, wanted in flows):
             break
-        chance = []
-        for j in range(shards):
-            load = sum(f["n"] for f in flows if f["shard"] == j)
-            leaving = sum(f["n"] for f in flows if f["shard"] == j != f["wanted"])
-            demand = sum(f["n"] for f in flows if f["wanted"] == j != f["shard"])
-            chance.append(min(1.0, max(0.0, capacity - load + leaving / 2) / max(demand, 1)))
+        chance = granted(flows, shards, capacity) if turn < rounds - 1 else [1.0] * shards
         lot = F.pmod(F.xxhash64("text_key", F.lit(turn)), F.lit(1 << 20)) / F.lit(float(1 << 20))
         moved = F.when(lot < _by_shard(chance, "wanted"), F.col("wanted")).otherwise(F.col("shard"))
         cells = materialize(asked.select("text_key", "origin", "n", moved.alias("shard")), f"round_{turn}")
