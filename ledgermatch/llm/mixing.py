@@ -102,7 +102,7 @@ def classify(docs: DataFrame, labels: DataFrame, sample: int = 6000) -> DataFram
 
 
 def rate_of(residuals: list[list[float]], most: float) -> Column:
-    """The rate after the given gradient steps from 1, kept between 0 and ``most`` at each step."""
+    """The rate after the given steps from 1, kept between 0 and ``most`` at each step."""
     if not residuals:
         return F.lit(1.0)
 
@@ -115,25 +115,42 @@ def rate_of(residuals: list[list[float]], most: float) -> Column:
 
 
 def fit_rates(rows: DataFrame, targets: Mapping[str, float] = TARGETS, most: float = 4.0, steps: int = 25, close: float = 0.005) -> Column:
-    """Rates whose expected domain tokens come nearest to the target weights.
+    """Rates at which the expected tokens of every domain meet the target weights.
 
-    The least-squares error of each domain counts relative to its size, or to a
-    twentieth of all tokens if it is smaller.  The total
-    is set by the first domain, which keeps the tokens it has.
+    A domain's error counts relative to its own size, however rare it is.  The
+    total is set by the first domain, which keeps the tokens it has.  Plain steps
+    settle the documents that surely belong to a domain.  What then remains of an
+    error is doubt spread over many documents, which steps scaled by the curvature
+    remove.  If no rates meet all targets, those of the plain steps stay.
     """
-    columns = [F.sum(F.col("n_tokens") * F.col("chance")[k]) for k in range(len(DOMAINS))]
-    now = [x or 0.0 for x in rows.agg(*columns).first()]
-    goal = [targets[d] * now[0] / targets[DOMAINS[0]] for d in DOMAINS]
-    least = max(0.05 * sum(now), 1.0)
-    size, residuals, held = [max(a, b, least) for a, b in zip(now, goal)], [], now
-    for _ in range(steps):
-        residual = [(h - g) / s for h, g, s in zip(held, goal, size)]
-        if max(map(abs, residual)) < close:
-            break
-        residuals.append(residual)
-        rate = rate_of(residuals, most)
-        held = [x or 0.0 for x in rows.agg(*[F.sum(F.col("n_tokens") * F.col("chance")[k] * rate) for k in range(len(DOMAINS))]).first()]
-    return rate_of(residuals, most)
+    domains, pairs = range(len(DOMAINS)), [(j, k) for j in range(len(DOMAINS)) for k in range(j + 1)]
+
+    def measure() -> tuple[np.ndarray, np.ndarray]:
+        """Expected tokens of each domain at the present rates, and how they change with a step."""
+        tokens = [F.col("n_tokens") * F.col("chance")[k] for k in domains]
+        held = [F.sum(tokens[k] * F.col("_rate")) for k in domains]
+        moves = (F.col("_rate") > 0) & (F.col("_rate") < most)
+        bends = [F.sum(F.when(moves, tokens[j] * F.col("chance")[k])) for j, k in pairs]
+        found = np.array([x or 0.0 for x in rows.withColumn("_rate", rate_of(taken, most)).agg(*held, *bends).first()])
+        curve = np.zeros((len(DOMAINS), len(DOMAINS)))
+        for (j, k), value in zip(pairs, found[len(DOMAINS) :]):
+            curve[j, k] = curve[k, j] = value
+        return found[: len(DOMAINS)], curve
+
+    taken, plain, before = [], None, np.inf
+    held, curve = measure()
+    goal = np.array([targets[d] for d in DOMAINS]) * held[0] / targets[DOMAINS[0]]
+    size = np.maximum(np.maximum(held, goal), 1.0)
+    while (error := np.abs((held - goal) / size).max()) >= close:
+        if len(taken) == steps:
+            return rate_of(taken[:plain], most)
+        if plain is None and error > 0.9 * before:
+            plain = len(taken)
+        step = (held - goal) / size if plain is None else np.linalg.solve(curve + np.diag(0.001 * size), held - goal)
+        taken.append(step.tolist())
+        before = error
+        held, curve = measure()
+    return rate_of(taken, most)
 
 
 def copies(rate: Column, row: Column, near: float = 0.05) -> Column:

@@ -164,6 +164,17 @@ def test_mixing_meets_its_targets(spark):
     assert (got.copies == (got.doc_id % 4 != 0)).all()
 
 
+def test_rare_text_with_target_zero_goes(spark):
+    kinds = {"clean": (0.998, 0.001, 0.001), "poor": (0.01, 0.98, 0.01), "toxic": (0.02, 0.01, 0.97)}
+    rows = [(kind, 100, list(kinds[kind])) for i in range(3000) for kind in ["toxic" if i % 1000 == 0 else "poor" if i % 20 == 1 else "clean"]]
+    rows += [("certain", 100, [0.0, 0.0, 1.0])]
+    docs = spark.createDataFrame(rows, "kind string, n_tokens long, chance array<double>")
+    rated = docs.withColumn("rate", mixing.fit_rates(docs)).groupBy("kind").agg(F.min("rate").alias("low"), F.max("rate").alias("high"))
+    got = {r.kind: r for r in rated.collect()}
+    assert got["toxic"].high == got["certain"].high == 0
+    assert 0.95 < got["clean"].low <= got["clean"].high < 1.05 and 0.3 < got["poor"].low <= got["poor"].high < 0.5
+
+
 def test_odd_rows_and_empty_tables(odd):
     jobs = {
         "packing": lambda d: packing.pack_documents(d.sparkSession, d),
