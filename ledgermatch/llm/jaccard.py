@@ -153,11 +153,12 @@ def merge(components: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
-    """(place, tie, n_shingles, component) for every row.
+    """(place, tie, n_shingles, component, group) for every row.
 
     ``place`` is the id, or 2**63-1 where it is missing; ``tie`` is a hash of the
-    text.  ``component`` is the smallest place that links reach.  Empty and missing
-    texts have no shingles and stay alone.  Repeated rows are linked copies.
+    text.  ``component`` is the smallest place that links reach; groups whose ids are
+    missing or repeated can share it, but never ``group``.  Empty and missing texts
+    have no shingles and no group, and stay alone.  Repeated rows are linked copies.
     """
     rows = materialize(signatures(docs), "signatures")
     classes = rows.where("n > 0").groupBy("class").agg(F.min(F.struct("place", "tie", "n", "bits", "bands")).alias("first"), F.count(F.lit(1)).alias("size"))
@@ -188,16 +189,16 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     components = merge(components, materialize(linked(pairs, sets, percent), "links"))
 
     least = classes.join(components, "class", "left").withColumn("component", F.coalesce("component", "class"))
-    least = least.withColumn("least", F.min("place").over(Window.partitionBy("component"))).where("least <> place or size > 1")
-    found = rows.join(least.select("class", "least"), "class", "left")
-    return found.select("place", "tie", F.col("n").alias("n_shingles"), F.coalesce("least", "place").alias("component"))
+    least = least.withColumn("least", F.min("place").over(Window.partitionBy("component"))).where("least <> place or size > 1 or component <> class")
+    found = rows.join(least.select("class", "least", F.col("component").alias("group")), "class", "left")
+    return found.select("place", "tie", F.col("n").alias("n_shingles"), F.coalesce("least", "place").alias("component"), F.coalesce("group", "class").alias("group"))
 
 
 def one_of_each(docs: DataFrame, percent: int = 75) -> DataFrame:
     """One row of each group of near duplicates: the one with the smallest id."""
     groups = near_duplicates(docs, percent)
     linked_rows = groups.where("n_shingles > 0")
-    kept = linked_rows.groupBy("component").agg(F.min(F.struct("place", "tie")).alias("first")).select("first.*")
+    kept = linked_rows.groupBy("group").agg(F.min(F.struct("place", "tie")).alias("first")).select("first.*")
     alone = groups.where("n_shingles = 0").select("place", "tie")
     rows = docs.withColumns({"_place": id_order(), "_tie": F.xxhash64("text")})
     kept = kept.unionByName(alone).distinct().select(F.col("place").alias("_place"), F.col("tie").alias("_tie"))

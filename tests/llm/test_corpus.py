@@ -85,6 +85,13 @@ def test_near_duplicates_share_a_component(docs, texts):
     assert {r.doc_id for r in jaccard.one_of_each(docs).collect()} == set(texts) - {4, 5}
 
 
+def test_different_texts_without_ids_or_under_one_id_stay(spark):
+    texts = [" ".join(prose(seed, 40)) for seed in range(20, 24)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (1, texts[2]), (1, texts[3]), (2, texts[3])]
+    kept = jaccard.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(0, texts[0]), (0, texts[1]), (1, texts[2]), (1, texts[3])])
+
+
 def test_packing_keeps_every_token(docs, texts):
     pieces = packing.pack_documents(docs.sparkSession, docs, capacity=packing.Capacity(tokens=128)).toPandas()
     tokenizers = pytest.importorskip("tokenizers")
