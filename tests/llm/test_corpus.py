@@ -131,6 +131,14 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert (rows.groupby("text_crc32").shard.nunique() > 1).sum() <= 15
 
 
+def test_large_groups_stay_whole_beside_one_that_overfills_a_shard(spark):
+    text = F.when(F.col("id") < 12_000, "most").when(F.col("id") < 27_000, F.concat(F.lit("g"), (F.col("id") % 6).cast("string"))).otherwise(F.col("id").cast("string"))
+    rows = sharding.shard_documents(spark.range(30_000).select(F.col("id").alias("doc_id"), text.alias("text")), shards=4).toPandas()
+    assert sorted(rows.doc_id) == list(range(30_000))
+    assert all(sorted(slots) == list(range(7_500)) for _, slots in rows.groupby("shard").slot)
+    assert (rows[rows.doc_id.between(12_000, 26_999)].groupby("text_crc32").shard.nunique() == 1).all()
+
+
 def test_language_of_held_out_texts(spark):
     words = {"en": "the and of that with which from".split(), "de": "der und ist nicht eine mit auch".split()}
     draw = np.random.default_rng(7)
