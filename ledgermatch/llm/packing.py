@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -21,6 +22,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,8 @@ from ledgermatch.session import materialize
 from ledgermatch.sources.tables import read_table
 
 PIECES_PER_GROUP = 8_192
+#: Characters of white space in a row that the fast encoder takes; its pattern needs stack for each of them.
+LONGEST_SPACE = 50_000
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -61,6 +65,26 @@ def _encoding(vocabulary: str):
     return tiktoken.Encoding("byte_level", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
+@lru_cache(maxsize=2)
+def _patient_encoding(vocabulary: str) -> tokenizers.Tokenizer:
+    """A slower encoder with the same ids that takes white space of any length."""
+    model = tokenizers.Tokenizer.from_str(vocabulary)
+    model.encode_special_tokens = True
+    return model
+
+
+def encoder(vocabulary: str) -> Callable[[str], list[int]]:
+    """The function from a text to its ids, without special tokens."""
+    fast = _encoding(vocabulary).encode_ordinary
+
+    def encode(text: str) -> list[int]:
+        if len(text) > LONGEST_SPACE and any(m.end() - m.start() > LONGEST_SPACE for m in re.finditer(r"\s+", text)):
+            return _patient_encoding(vocabulary).encode(text, add_special_tokens=False).ids
+        return fast(text)
+
+    return encode
+
+
 def cut(n_ids: int, longest: int) -> list[tuple[int, int]]:
     """(start, length) of a document's pieces: full ones, after a first piece that takes the remainder."""
     first = n_ids % longest or min(n_ids, longest)
@@ -78,7 +102,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, longest: int = 2048, end_id:
         vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoding(vocabulary.value).encode_ordinary
+        encode = encoder(vocabulary.value)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):

@@ -92,6 +92,15 @@ def test_different_texts_without_ids_or_under_one_id_stay(spark):
     assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(0, texts[0]), (0, texts[1]), (1, texts[2]), (1, texts[3])])
 
 
+def test_very_long_white_space_is_encoded():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        vocabulary = file.read()
+    encode = packing.encoder(vocabulary)
+    model = packing.tokenizers.Tokenizer.from_str(vocabulary)
+    for text in ("a" + " " * 1_200_000 + "b", "a" + " \n" * 30_000 + "b c", "a b " * 20_000):
+        assert encode(text) == model.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_keeps_every_token(docs, texts):
     pieces = packing.pack_documents(docs.sparkSession, docs, capacity=packing.Capacity(tokens=128)).toPandas()
     tokenizers = pytest.importorskip("tokenizers")
