@@ -59,8 +59,9 @@ def reconcile_ledgers(spark: SparkSession, data_dir: str, path: str | None = Non
     path = path or default_table_location(spark, "labelled_ledger", data_dir)
     write_table(labelled, path, partition_by="run_id")
     runs = register_lines(spark, data_dir).select("run_id").unionByName(portal_lines(spark, data_dir).select("run_id"))
-    stored = spark.read.schema(labelled.schema).parquet(path).join(runs.distinct(), "run_id", "left_semi")
-    return stored.select(labelled.columns)
+    runs = runs.distinct().withColumnRenamed("run_id", "own_run")
+    stored = spark.read.schema(labelled.schema).parquet(path)
+    return stored.join(runs, F.col("run_id").eqNullSafe(F.col("own_run")), "left_semi").select(labelled.columns)
 
 
 def reconcile_single_run(spark: SparkSession, data_dir: str) -> DataFrame:

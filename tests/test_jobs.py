@@ -37,6 +37,17 @@ def test_report_tables_rerun_replaces(spark, data_root, scratch_dir):
     assert {r.run_id: (r.i, r.p) for r in sums.collect()} == totals
 
 
+def test_lines_without_a_run_are_stored_and_returned(spark, data_root, scratch_dir):
+    lines = 0
+    for name in ("register_lines", "portal_lines"):
+        table = spark.read.parquet(f"{small(data_root)}/{name}.parquet").limit(40)
+        table = table.withColumn("run_id", F.when(F.col("row_id") % 4 > 0, F.col("run_id")))
+        table.write.parquet(f"{scratch_dir}/{name}.parquet")
+        lines += spark.read.parquet(f"{scratch_dir}/{name}.parquet").where("run_id is null").count()
+    stored = ledger.reconcile_ledgers(spark, scratch_dir, f"{scratch_dir}/labelled")
+    assert stored.count() == 80 and stored.where("run_id is null").count() == lines > 0
+
+
 def test_upsert_by_batches_equals_whole(spark, data_root, scratch_dir):
     folder = small(data_root)
     cols = ["run_id", "Datasource", "row_id", "Final_Remarks", "totaltax"]
