@@ -1,11 +1,11 @@
 """Nearest neighbours by inner product, found with one-bit codes.
 
-Every vector is moved by a common centre, turned by a random rotation and reduced
-to the signs of its coordinates, packed 64 to a word.  Two numbers per vector
+Every vector is moved by a common centre, turned by a random rotation into more
+dimensions, and reduced to the signs of its coordinates.  Two numbers per vector
 correct the estimate of an inner product that these bits give, and bound its
-error.  A query compares its own coordinates, rounded to four bits, with all codes
-by counting bits; only vectors whose upper bound reaches the query's k-th best
-score so far are measured exactly.
+error.  The estimates of many queries and codes come from one matrix product; only
+vectors whose upper bound reaches the query's k-th best score so far are measured
+exactly.
 """
 
 from __future__ import annotations
@@ -25,11 +25,12 @@ from ledgermatch.sources.tables import read_table
 
 #: Numbers of all queries that one pass over the vectors takes; more queries take more passes.
 QUERY_NUMBERS_PER_PASS = 1 << 22
-#: Queries and vectors that are compared at once.
-TILE_QUERIES, TILE_VECTORS = 256, 8192
-QUERY_BITS = 4
+#: Queries and vectors that are compared at once, and numbers of the pairs that are measured at once.
+TILE_QUERIES, TILE_VECTORS, PAIR_NUMBERS = 256, 4096, 1 << 22
+#: Bits of a code for each number of a vector: more bits cost more to compare and leave fewer vectors to measure.
+BITS_PER_NUMBER = 4
 #: One in so many vectors is searched first, which gives every query a score to beat.
-FIRST_LOOK = 32
+FIRST_LOOK = 8
 SAMPLE_NUMBERS_PER_TASK = 1 << 23
 
 
@@ -43,28 +44,21 @@ def clean_vectors(ids: pa.Array, column: pa.Array, size: int) -> tuple[np.ndarra
 
 
 def rotation(size: int) -> np.ndarray:
-    """A random rotation of ``size`` dimensions to the next multiple of 64, the same in every task."""
-    bits = -(-size // 64) * 64
-    turned, _ = np.linalg.qr(np.random.default_rng(size).normal(size=(bits, bits)))
-    return turned[:size]
-
-
-def packed(bits: np.ndarray) -> np.ndarray:
-    """Rows of bits as 64-bit words."""
-    return np.packbits(bits, axis=1).view(np.uint64)
+    """A random rotation of ``size`` numbers into the dimensions of a code, the same in every task."""
+    bits = size * BITS_PER_NUMBER
+    return np.linalg.qr(np.random.default_rng(size).normal(size=(bits, size)))[0].T
 
 
 @dataclass
 class Codes:
-    """One-bit codes of some vectors with what corrects and bounds their estimates.
+    """Packed one-bit codes of some vectors with the numbers that correct and bound their estimates.
 
-    The product of a vector and a query, both seen from the centre, is estimated
-    as ``scale`` times the sum of the query's rotated coordinates with the code's
-    signs; its error is about ``spread`` times the query's length.
+    The product of a vector and a query, both seen from the centre, is about
+    ``scale`` times the sum of the query's rotated coordinates with the code's
+    signs; one standard error is ``spread`` times the query's length.
     """
 
-    words: np.ndarray
-    ones: np.ndarray
+    bits: np.ndarray
     scale: np.ndarray
     spread: np.ndarray
     offset: np.ndarray
@@ -74,45 +68,43 @@ class Codes:
         moved = vectors - centre
         turned = moved @ turn
         size, length2 = turned.shape[1], np.square(moved).sum(axis=1)
-        total = np.maximum(np.abs(turned).sum(axis=1), np.finfo(float).tiny)
-        scale = length2 / total
+        scale = length2 / np.maximum(np.abs(turned).sum(axis=1), np.finfo(float).tiny)
         missed = np.maximum(scale * scale * size - length2, 0)
-        words = packed(turned >= 0)
-        return cls(words, np.bitwise_count(words).sum(axis=1, dtype=np.int64), scale, np.sqrt(missed / (size - 1)), moved @ centre)
+        # The last term covers the rounding of 32-bit products.
+        spread = np.sqrt(missed / max(size - 1, 1)) + 1e-5 * np.sqrt(length2)
+        return cls(np.packbits(turned >= 0, axis=1), scale, spread, moved @ centre)
 
+    def factors(self, size: int) -> np.ndarray:
+        """One row per vector: signs times scale, spread and offset."""
+        signs = np.unpackbits(self.bits, axis=1, count=size).astype(np.float32) * 2 - 1
+        return np.column_stack([signs * self.scale[:, None], self.spread, self.offset]).astype(np.float32)
 
-@dataclass
-class Queries:
-    """A tile of queries: vectors, and their rotated coordinates rounded to ``QUERY_BITS`` bits, one plane per bit."""
 
-    vectors: np.ndarray
-    planes: list[np.ndarray]
-    low: np.ndarray
-    step: np.ndarray
-    total: np.ndarray
-    length: np.ndarray
-    centred: np.ndarray
+class Queries:
+    """A tile of queries with the best vectors found for each so far."""
 
-    @classmethod
-    def of(cls, vectors: np.ndarray, centre: np.ndarray, turn: np.ndarray) -> Queries:
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, centre: np.ndarray, turn: np.ndarray, best: Best, sureness: float):
+        self.ids, self.vectors, self.best = ids, vectors, best
         turned = (vectors - centre) @ turn
-        low = turned.min(axis=1, keepdims=True)
-        step = np.maximum(turned.max(axis=1, keepdims=True) - low, np.finfo(float).tiny) / (2**QUERY_BITS - 1)
-        level = np.rint((turned - low) / step).astype(np.uint8)
-        planes = [packed(level >> j & 1) for j in range(QUERY_BITS)]
-        total = low * turned.shape[1] + step * level.sum(axis=1, keepdims=True)
-        return cls(vectors, planes, low, step, total, np.linalg.norm(turned, axis=1)[:, None], (vectors @ centre)[:, None])
-
-    def upper_bounds(self, codes: Codes, sureness: float) -> np.ndarray:
-        """(queries x vectors) the largest inner products that the codes leave likely."""
-        shared = np.zeros((len(self.vectors), len(codes.words)), np.int32)
-        for j, plane in enumerate(self.planes):
-            for word in range(codes.words.shape[1]):
-                shared += np.bitwise_count(plane[:, word, None] & codes.words[None, :, word]).astype(np.int32) << j
-        signed = 2 * (self.low * codes.ones + self.step * shared) - self.total
-        rounding = self.step * math.sqrt(64 * codes.words.shape[1] / 12)
-        error = self.length * codes.spread + rounding * codes.scale
-        return self.centred + codes.offset + codes.scale * signed + sureness * error
+        self.error = sureness * np.linalg.norm(turned, axis=1)
+        self.factors = np.column_stack([turned, self.error, np.ones(len(turned))]).astype(np.float32)
+        self.centred = vectors @ centre
+
+    def search(self, ids: np.ndarray, vectors: np.ndarray, factors: np.ndarray) -> None:
+        """Measure the vectors that may be among the best; ``factors`` are those of their codes."""
+        bounds = self.factors @ factors.T
+        least = self.best.least - self.centred
+        if len(ids) > self.best.k and np.isinf(least).any():
+            # So many vectors surely reach the lower bound of rank k + 1, the query itself perhaps among them.
+            lower = bounds - 2 * np.outer(self.error, factors[:, -2]).astype(np.float32)
+            least = np.maximum(least, np.partition(lower, -self.best.k - 1, axis=1)[:, -self.best.k - 1])
+        query, row = np.nonzero(bounds >= least[:, None].astype(np.float32))
+        other = self.ids[query] != ids[row]
+        query, row = query[other], row[other]
+        at_once = max(PAIR_NUMBERS // vectors.shape[1], 1)
+        for start in range(0, len(query), at_once):
+            q, r = query[start : start + at_once], row[start : start + at_once]
+            self.best.add(q, ids[r], np.einsum("ij,ij->i", self.vectors[q], vectors[r]))
 
 
 def fewer_copies(ids: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -131,27 +123,23 @@ def scan(vectors: DataFrame, query_ids: np.ndarray, queries: np.ndarray, least:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         query_ids, queries, least = shared.value
         centre, turn = queries.mean(axis=0), rotation(queries.shape[1])
-        tiles = []
-        for start in range(0, len(queries), TILE_QUERIES):
-            own = slice(start, start + TILE_QUERIES)
-            tiles.append((query_ids[own], Queries.of(queries[own], centre, turn), Best(k, least[own])))
+        cuts = [slice(start, start + TILE_QUERIES) for start in range(0, len(queries), TILE_QUERIES)]
+        tiles = [Queries(query_ids[own], queries[own], centre, turn, Best(k, least[own]), sureness) for own in cuts]
         for batch in batches:
             for start in range(0, len(batch), TILE_VECTORS):
                 part = batch.slice(start, TILE_VECTORS)
                 ids, found = fewer_copies(*clean_vectors(part.column(0), part.column(1), queries.shape[1]), k)
-                codes = Codes.of(found, centre, turn)
-                for own_ids, tile, best in tiles:
-                    query, row = np.nonzero(tile.upper_bounds(codes, sureness) >= best.least[:, None])
-                    other = own_ids[query] != ids[row]
-                    query, row = query[other], row[other]
-                    best.add(query, ids[row], np.einsum("ij,ij->i", tile.vectors[query], found[row]))
-        for own_ids, _, best in tiles:
-            yield pa.RecordBatch.from_arrays([pa.array(v) for v in (own_ids[best.query], best.place, best.score)], ["query_id", "place", "score"])
+                factors = Codes.of(found, centre, turn).factors(turn.shape[1])
+                for tile in tiles:
+                    tile.search(ids, found, factors)
+        for tile in tiles:
+            columns = (tile.ids[tile.best.query], tile.best.place, tile.best.score)
+            yield pa.RecordBatch.from_arrays([pa.array(v) for v in columns], ["query_id", "place", "score"])
 
     return vectors.mapInArrow(search, "query_id long, place long, score double")
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, sureness: float = 2.5) -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, sureness: float = 2.0) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` vectors with the largest inner product for each query, without itself.
 
     Both tables hold ``vec_id`` and ``embedding``; other columns are not read.
