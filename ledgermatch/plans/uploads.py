@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from ledgermatch.operators.prepare import ReconcileOptions
 from ledgermatch.operators.reconcile import reconcile
 from ledgermatch.operators.report import order_report, pivot_by_invoice, pivot_by_year
+from ledgermatch.session import materialize
+from ledgermatch.sources.records import join_records
 from ledgermatch.sources.sinks import default_table_location, write_report, write_table
 from ledgermatch.sources.tables import read_table
 from ledgermatch.sources.uploads import checked_lines, file_check, split_checked, split_lines, typed_ledger
@@ -32,6 +34,20 @@ def lenient_csv_lines(spark: SparkSession, data_dir: str, dropped_path: str | No
     return kept.select("line_id", "upload_id", "side", "line_no", "fields")
 
 
+def read_multiline_uploads(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Kept records of every uploaded file; a quoted field with line breaks, such as an address, stays whole.
+
+    Over-long records and files that end inside a quoted field are left out.
+    ``dropped_records`` and ``rejected_files`` under ``folder`` list them with their line_id.
+    """
+    base = folder or default_table_location(spark, "multiline_uploads", data_dir)
+    records = materialize(join_records(read_table(spark, data_dir, "upload_lines")), "records")
+    split = split_lines(records).withColumnRenamed("line_no", "first_line")
+    write_table(split.where("status = 'dropped'").select("line_id", "upload_id", "side", "first_line", "last_line", "line", "n_fields"), f"{base}/dropped_records")
+    write_table(split.where("status = 'unclosed'").select("line_id", "upload_id", "side", "file_name", "first_line"), f"{base}/rejected_files")
+    return split.where("status = 'kept'").select("line_id", "upload_id", "side", "first_line", "last_line", "fields")
+
+
 def upload_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per uploaded file: header width and counts of kept, padded, dropped and blank lines."""
     return file_check(_split(spark, data_dir))

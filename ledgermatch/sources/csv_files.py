@@ -11,10 +11,12 @@ holds those counts, so no task ever holds more than one block of a file.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgermatch.sources.records import join_records
 from ledgermatch.sources.uploads import split_lines, typed_ledger
 
 # Lines per file are numbered below this; the file's rank sits above it.
@@ -31,23 +33,18 @@ def read_csv_lines(spark: SparkSession, paths: Sequence[str], side: str, upload_
     ``line_id`` increases in file order: files in the order given, lines in
     the order written.
     """
-    frames = []
-    for rank, path in enumerate(paths):
-        numbered = _number_lines(spark.read.text(path))
-        frames.append(
-            numbered.select(
-                (F.lit(rank * LINES_PER_FILE) + F.col("line_no")).cast("long").alias("line_id"),
-                F.lit(upload_id).cast("long").alias("upload_id"),
-                "file_name",
-                F.lit(side).alias("side"),
-                "line_no",
-                "line",
-            )
-        )
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+    return reduce(DataFrame.unionByName, [_file_lines(spark, path, side, upload_id, rank) for rank, path in enumerate(paths)])
+
+
+def _file_lines(spark: SparkSession, path: str, side: str, upload_id: int, rank: int) -> DataFrame:
+    return _number_lines(spark.read.text(path)).select(
+        (F.lit(rank * LINES_PER_FILE) + F.col("line_no")).cast("long").alias("line_id"),
+        F.lit(upload_id).cast("long").alias("upload_id"),
+        "file_name",
+        F.lit(side).alias("side"),
+        "line_no",
+        "line",
+    )
 
 
 def _number_lines(text: DataFrame) -> DataFrame:
@@ -80,11 +77,17 @@ def _number_lines(text: DataFrame) -> DataFrame:
     )
 
 
+def _read_side(spark: SparkSession, paths: Sequence[str], side: str, upload_id: int) -> tuple[DataFrame, DataFrame]:
+    """Each file by itself, record by record; a line break inside a quoted field becomes one newline."""
+    sides = [typed_ledger(split_lines(join_records(_file_lines(spark, path, side, upload_id, rank))), side) for rank, path in enumerate(paths)]
+    return tuple(reduce(DataFrame.unionByName, frames) for frames in zip(*sides))
+
+
 def read_register(spark: SparkSession, paths: Sequence[str], upload_id: int = 0) -> tuple[DataFrame, DataFrame]:
     """(typed register ledger, quarantine) from register CSV files of one upload."""
-    return typed_ledger(split_lines(read_csv_lines(spark, paths, "register", upload_id)), "register")
+    return _read_side(spark, paths, "register", upload_id)
 
 
 def read_portal(spark: SparkSession, paths: Sequence[str], upload_id: int = 0) -> tuple[DataFrame, DataFrame]:
     """(typed portal ledger, quarantine) from portal CSV files of one upload."""
-    return typed_ledger(split_lines(read_csv_lines(spark, paths, "portal", upload_id)), "portal")
+    return _read_side(spark, paths, "portal", upload_id)

@@ -85,9 +85,9 @@ SIDE_AMOUNTS = {"register": REGISTER_AMOUNTS, "portal": PORTAL_AMOUNTS}
 # unquoted tail, or plain text without commas.  Possessive repeats keep the
 # matcher's stack flat on long fields.  Every field follows a comma, as the
 # line gets one in front.
-_IN_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
-_FIELDS = rf',("{_IN_QUOTES}"?[^,]*+|[^,]*+)'
-_QUOTED = rf'(?s)^"({_IN_QUOTES})"?(.*)$'
+IN_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+_FIELDS = rf',("{IN_QUOTES}"?[^,]*+|[^,]*+)'
+_QUOTED = rf'(?s)^"({IN_QUOTES})"?(.*)$'
 
 FILE_KEY = ("upload_id", "side")
 
@@ -117,7 +117,7 @@ def split_lines(lines: DataFrame) -> DataFrame:
 
     Adds ``width`` (9 for register files, 18 for portal files), ``n_fields``,
     ``values`` (unquoted fields), ``status`` (``header``, ``blank``,
-    ``kept`` or ``dropped``), ``padded`` and ``fields`` (``width`` values with
+    ``kept``, ``dropped`` or, for a row marked so, ``unclosed``), ``padded`` and ``fields`` (``width`` values with
     null tokens as null; set on kept lines).
     """
     text = strip_carriage_return(F.col("line"))
@@ -131,8 +131,10 @@ def split_lines(lines: DataFrame) -> DataFrame:
         F.transform(raw_fields(text), unquote).alias("values"),
     ).withColumn("n_fields", F.size("values"))
     surplus_empty = F.coalesce(F.get(F.col("values"), F.col("width")) == "", F.lit(False))
+    unclosed = F.col("unclosed") if "unclosed" in lines.columns else F.lit(False)
     status = (
-        F.when(F.col("line_no") == 1, F.lit("header"))
+        F.when(unclosed, F.lit("unclosed"))
+        .when(F.col("line_no") == 1, F.lit("header"))
         .when(F.col("text") == "", F.lit("blank"))
         .when((F.col("n_fields") > F.col("width")) & ~surplus_empty, F.lit("dropped"))
         .otherwise(F.lit("kept"))
@@ -149,7 +151,7 @@ def split_lines(lines: DataFrame) -> DataFrame:
 
 def file_headers(split: DataFrame) -> DataFrame:
     """Per file: header width, whether it fits the side, and a leading byte-order mark."""
-    headers = split.filter(F.col("line_no") == 1)
+    headers = split.filter(F.col("status") == "header")
     return headers.select(
         *FILE_KEY,
         F.col("n_fields").cast("int").alias("header_fields"),
@@ -182,7 +184,7 @@ def read_amount(text: Column) -> Column:
 def typed_ledger(split: DataFrame, side: str) -> tuple[DataFrame, DataFrame]:
     """(typed lines, quarantine) for one side's files.
 
-    Files whose header width is wrong are rejected whole.  A kept line whose
+    Files whose header width is wrong, or that end inside a quoted field, are rejected whole.  A kept line whose
     amount or date text does not read goes to quarantine with the reason; the
     other kept lines become typed rows with ``row_id = line_id``.
     """
@@ -206,7 +208,7 @@ def checked_lines(split: DataFrame, side: str) -> DataFrame:
     columns, amounts = SIDE_COLUMNS[side], SIDE_AMOUNTS[side]
     lines = split.filter(F.col("side") == side)
     headers = file_headers(lines).select(*FILE_KEY, "header_ok")
-    lines = lines.filter(F.col("line_no") > 1).join(headers, list(FILE_KEY), "left")
+    lines = lines.filter((F.col("line_no") > 1) | (F.col("status") == "unclosed")).join(headers, list(FILE_KEY), "left")
     values = {name: F.col("fields")[i] for i, name in enumerate(columns)}
     typed = {name: values[name] for name in columns}
     problems = []
@@ -216,11 +218,12 @@ def checked_lines(split: DataFrame, side: str) -> DataFrame:
     typed["invoice_date"] = try_parse_invoice_date(values["invoice_date"])
     problems.insert(0, F.when(values["invoice_date"].isNotNull() & typed["invoice_date"].isNull(), F.lit("bad_date")))
     reason = (
-        F.when(~F.coalesce(F.col("header_ok"), F.lit(False)), F.lit("header_width"))
+        F.when(F.col("status") == "unclosed", F.lit("unclosed_quote"))
+        .when(~F.coalesce(F.col("header_ok"), F.lit(False)), F.lit("header_width"))
         .when(F.col("status") == "dropped", F.lit("too_many_fields"))
         .otherwise(F.coalesce(*problems))
     )
-    return lines.filter(F.col("status").isin("kept", "dropped")).select(
+    return lines.filter(F.col("status").isin("kept", "dropped", "unclosed")).select(
         F.col("line_id"),
         F.col("upload_id"),
         F.col("file_name"),

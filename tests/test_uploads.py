@@ -134,4 +134,5 @@ def test_uploads_are_reconciled_from_their_lines(spark, scratch_dir):
     totals = {(r.Final_Remarks, r.FY): (r.Invoice, r.Portal) for r in found}
     assert totals[("GrandTotal", "")] == (270, 180)
     assert len(totals) == 3 and (180, 180) in totals.values() and (90, 0) in totals.values()
-    assert [r.line_no for r in spark.read.parquet(f"{scratch_dir}/out/quarantine").collect()] == [4]
+    quarantine = spark.read.parquet(f"{scratch_dir}/out/quarantine").collect()
+    assert {(r.line_no, r.reason) for r in quarantine} == {(4, "bad_date"), (5, "too_many_fields")}
