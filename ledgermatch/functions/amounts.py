@@ -29,7 +29,7 @@ def tax_difference(own: Column, other: Column) -> Column:
     return own - other
 
 
-def within_tolerance(own: Column, other: Column, tolerance: float = DEFAULT_TOLERANCE) -> Column:
+def within_tolerance(own: Column, other: Column, tolerance: float | Column = DEFAULT_TOLERANCE) -> Column:
     """True when the difference lies in [-tolerance, tolerance] and the counterpart is non-zero.
 
     A zero counterpart counts as absent; a null on either side is false.

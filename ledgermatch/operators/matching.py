@@ -22,7 +22,9 @@ A line matches when ``other`` is non-zero and ``-t <= own - other <= t``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermatch.functions.amounts import within_tolerance
@@ -59,6 +61,14 @@ def _counterpart_total(stage: int):
     )
 
 
+def stage_matches(stage: int, own: Column, other: Column, tolerance: float | Column) -> Column:
+    """Whether a line matches in a stage, given both totals; duplicates cannot match in stages 1 and 2."""
+    matches = within_tolerance(own, other, tolerance)
+    for duplicate in {1: ("dup1",), 2: ("dup1", "dup2")}.get(stage, ()):
+        matches = ~F.col(duplicate) & matches
+    return matches
+
+
 def match_exact_invoice(rows: DataFrame, options: ReconcileOptions = ReconcileOptions()) -> DataFrame:
     """Stage 1 on (supplier, raw invoice number) with ``tax1``; repeats (``dup1``) cannot match.
 
@@ -71,7 +81,7 @@ def match_exact_invoice(rows: DataFrame, options: ReconcileOptions = ReconcileOp
             "s1_own": own,
             "s1_other": other,
             "s1_diff": own - other,
-            "s1_matched": ~F.col("dup1") & within_tolerance(own, other, options.tolerance),
+            "s1_matched": stage_matches(1, own, other, options.tolerance),
             "T1": own,
         }
     ).drop("s1_t_own")
@@ -86,7 +96,7 @@ def match_normalized_invoice(rows: DataFrame, options: ReconcileOptions = Reconc
             "s2_own": own,
             "s2_other": other,
             "s2_diff": own - other,
-            "s2_matched": ~F.col("dup1") & ~F.col("dup2") & within_tolerance(own, other, options.tolerance),
+            "s2_matched": stage_matches(2, own, other, options.tolerance),
         }
     ).drop("s2_t_own")
 
@@ -117,13 +127,13 @@ def match_invoice_total(rows: DataFrame, options: ReconcileOptions = ReconcileOp
     return _match_remaining(rows, 5, eligible, options)
 
 
-def _supplier_mean_of_paired(buckets: DataFrame) -> DataFrame:
+def _supplier_mean_of_paired(buckets: DataFrame, options: ReconcileOptions) -> DataFrame:
     """Adds ``s4_supplier_mean``: mean counterpart total of this side's paired lines of the supplier.
 
     Works on the small per-(key, bucket, side) table: a key has
     ``min(n_own, n_other)`` paired lines on a side, each with ``T_other``.
     """
-    supplier = ["run_key", "ctinno_key", SIDE]
+    supplier = ["run_key", "ctinno_key", SIDE, *options.version_key]
     paired = F.least("s4_n_own", "s4_n_other")
     per_key = buckets.filter(F.col("__off") == 0).select(
         *supplier, paired.alias("__p"), (paired * F.col("s4_t_other")).alias("__ps")
@@ -136,11 +146,11 @@ def _supplier_mean_of_paired(buckets: DataFrame) -> DataFrame:
 
 def match_supplier_year(rows: DataFrame, options: ReconcileOptions = ReconcileOptions()) -> DataFrame:
     """Stage 4 on (supplier, fiscal year); unpaired lines borrow the supplier's mean from other years."""
-    out = _positions(rows, 4, "tax2", options, extend=_supplier_mean_of_paired)
+    out = _positions(rows, 4, "tax2", options, extend=partial(_supplier_mean_of_paired, options=options))
     own = F.col("s4_t_own").cast("double")
     paired = F.col("s4_k") <= F.col("s4_n_other")
     if options.windowed:
-        supplier = Window.partitionBy("run_key", "ctinno_key", SIDE)
+        supplier = Window.partitionBy("run_key", "ctinno_key", SIDE, *options.version_key)
         mean = F.avg(F.when(paired, F.col("s4_t_other"))).over(supplier)
         out = out.withColumn("s4_supplier_mean", mean.cast("double"))
     other = F.when(paired, F.col("s4_t_other").cast("double")).otherwise(F.col("s4_supplier_mean"))

@@ -64,9 +64,11 @@ class ReconcileOptions:
       is matched through bounded buckets; smaller ones through local windows.
     * ``windowed`` — the lines are partitioned by (run, supplier) and every
       key group fits one task: use window functions and no extra shuffles.
+    * ``version`` — a column that tells versions of the same ledgers apart.  All
+      are reconciled together, and lines of different versions never meet.
     """
 
-    tolerance: float = 10
+    tolerance: float | Column = 10
     per_run: bool = True
     fiscal_years: tuple[int, int] | None = None
     bucket_width: int = DEFAULT_BUCKET_WIDTH
@@ -74,6 +76,11 @@ class ReconcileOptions:
     materialize: bool = True
     large_supplier_lines: int = 2_000_000
     windowed: bool = False
+    version: str | None = None
+
+    @property
+    def version_key(self) -> tuple[str, ...]:
+        return (self.version,) if self.version else ()
 
 
 def step(df: DataFrame, name: str, options: ReconcileOptions) -> DataFrame:
@@ -86,6 +93,7 @@ def step(df: DataFrame, name: str, options: ReconcileOptions) -> DataFrame:
 
 def positions(rows: DataFrame, keys, options: ReconcileOptions, **kw) -> DataFrame:
     """Key positions and totals by the method the options choose (see ``ordinals``)."""
+    keys = (*keys, *options.version_key)
     if options.windowed:
         kw.pop("extend", None)
         return window_positions(rows, keys, **kw)

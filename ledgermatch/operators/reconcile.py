@@ -27,25 +27,6 @@ from ledgermatch.operators.prepare import (
     stack_ledgers,
 )
 
-# Columns of the labelled ledger, in report order.
-LABELLED_COLUMNS = (
-    "run_id",
-    "row_id",
-    SIDE,
-    "ctinno",
-    "FY",
-    "gstin",
-    "invoice_date",
-    "invoiceno",
-    "invoiceno_New1",
-    "taxablevalue",
-    "totaltax",
-    "Final_Remarks",
-    "cgst",
-    "sgst",
-    "igst",
-)
-
 
 def build_ledger(register: DataFrame, portal: DataFrame, options: ReconcileOptions = ReconcileOptions()) -> DataFrame:
     """Both ledgers stacked in the common layout (portal first)."""
@@ -64,10 +45,11 @@ def reconcile_detail(
 
 def reconcile_stacked(ledger: DataFrame, options: ReconcileOptions = ReconcileOptions()) -> DataFrame:
     """As :func:`reconcile_detail` for an already stacked ledger."""
-    return by_supplier_size(base_ledger(ledger, options), options, _label_lines)
+    return by_supplier_size(base_ledger(ledger, options), options, label_lines)
 
 
-def _label_lines(rows: DataFrame, options: ReconcileOptions) -> DataFrame:
+def label_lines(rows: DataFrame, options: ReconcileOptions) -> DataFrame:
+    """All stages and ``Final_Remarks`` for lines that went through :func:`base_ledger`."""
     rows = run_stages(clean_steps(rows, options), options)
     return rows.withColumn("Final_Remarks", final_remarks())
 

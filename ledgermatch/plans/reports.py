@@ -32,6 +32,7 @@ from ledgermatch.operators.reconcile import labelled_ledger
 from ledgermatch.operators.report import pivot_by_invoice as invoice_pivot
 from ledgermatch.operators.report import pivot_by_year as year_pivot
 from ledgermatch.operators.report import pivot_with_grand_total, side_count, side_sum
+from ledgermatch.operators.versions import label_at_tolerances
 from ledgermatch.plans.ledger import detail, ledger, labelled_lines
 
 TOP_SUPPLIERS = 20
@@ -224,15 +225,11 @@ TOLERANCES = (0, 10, 100)
 
 def tolerance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and tax per label when every stage's tolerance is 0, 10 and 100 rupees."""
-    result = None
-    for tolerance in TOLERANCES:
-        labelled = labelled_ledger(detail(spark, data_dir, ReconcileOptions(tolerance=tolerance)))
-        counts = labelled.groupBy(SIDE, "Final_Remarks").agg(
-            F.count(F.lit(1)).alias("lines"), F.sum("totaltax").cast("long").alias("tax")
-        )
-        counts = counts.select(F.lit(tolerance).cast("int").alias("tolerance"), "*")
-        result = counts if result is None else result.unionByName(counts)
-    return result
+    options = ReconcileOptions()
+    labelled = by_supplier_size(base_ledger(ledger(spark, data_dir), options), options, label_at_tolerances(TOLERANCES))
+    return labelled.groupBy("tolerance", SIDE, "Final_Remarks").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("tax2").cast("long").alias("tax")
+    )
 
 
 def supplier_year_gap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,10 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _normal(value):
+    if hasattr(value, "tolist") and getattr(value, "ndim", 0):
+        value = value.tolist()
+    if isinstance(value, list):
+        return tuple(value)
     if value is None or value is pd.NaT or value is pd.NA:
         return None
     if isinstance(value, float):
