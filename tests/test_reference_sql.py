@@ -8,7 +8,7 @@ import pytest
 
 from ledgermatch.operators.prepare import ReconcileOptions
 from ledgermatch.operators.reconcile import labelled_ledger
-from ledgermatch.plans import activity, activity_sql, inputs, inputs_sql, jobs, ledger, ledger_sql, reports, reports_sql
+from ledgermatch.plans import activity, activity_sql, corrections, corrections_sql, followup, followup_sql, inputs, inputs_sql, jobs, ledger, ledger_sql, reports, reports_sql
 from tests.reference import assert_same_rows, duckdb_over
 
 # (job, reference SQL, scale)
@@ -69,6 +69,16 @@ CASES = [
     (jobs.reconcile_report_tables, reports_sql.RECONCILE_REPORT_TABLES_SQL, "sf0.001"),
     (reports.supplier_year_gap, reports_sql.SUPPLIER_YEAR_GAP_SQL, "sf0.001"),
     (reports.stage_cascade_trace, reports_sql.STAGE_CASCADE_TRACE_SQL, "sf0.001"),
+    (corrections.late_line_label_changes, corrections_sql.LATE_LINE_LABEL_CHANGES_SQL, "sf0.001"),
+    (corrections.supplier_id_repairs, corrections_sql.SUPPLIER_ID_REPAIRS_SQL, "sf0.001"),
+    (corrections.invoice_date_repairs, corrections_sql.INVOICE_DATE_REPAIRS_SQL, "sf0.001"),
+    (corrections.corrected_register, corrections_sql.CORRECTED_REGISTER_SQL, "sf0.001"),
+    (followup.suggested_counterparts, followup_sql.SUGGESTED_COUNTERPARTS_SQL, "sf0.001"),
+    (followup.duplicate_chain_report, followup_sql.DUPLICATE_CHAIN_REPORT_SQL, "sf0.001"),
+    (followup.match_evidence, followup_sql.MATCH_EVIDENCE_SQL, "sf0.001"),
+    (followup.tax_head_mismatches, followup_sql.TAX_HEAD_MISMATCHES_SQL, "sf0.001"),
+    (followup.credit_by_return_period, followup_sql.CREDIT_BY_RETURN_PERIOD_SQL, "sf0.001"),
+    (followup.tax_difference_breakdown, followup_sql.TAX_DIFFERENCE_BREAKDOWN_SQL, "sf0.001"),
 ]
 
 
