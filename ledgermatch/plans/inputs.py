@@ -101,7 +101,7 @@ def fiscal_year_tax_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = ledger(spark, data_dir).withColumn("FY", fiscal_year(F.col("invoice_date")))
     return rows.groupBy("run_id", "FY", SIDE).agg(
         F.count(F.lit(1)).alias("lines"),
-        F.sum("taxablevalue").cast("decimal(28,2)").alias("taxable"),
+        F.coalesce(F.sum("taxablevalue"), F.lit(0)).cast("decimal(28,2)").alias("taxable"),
         F.sum(total_tax(F.col("cgst"), F.col("sgst"), F.col("igst"))).cast("decimal(28,2)").alias("raw_tax"),
     )
 

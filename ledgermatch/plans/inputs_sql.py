@@ -51,7 +51,7 @@ FROM (SELECT *, {PARSED_DATE_SQL} AS d FROM register_lines)
 
 FISCAL_YEAR_TAX_TOTALS_SQL = f"""
 SELECT run_id, {fiscal_year_sql('invoice_date')} AS FY, Datasource, count(*) AS lines,
-       CAST(sum(taxablevalue) AS DECIMAL(28,2)) AS taxable, CAST(sum({_RAW_TAX}) AS DECIMAL(28,2)) AS raw_tax
+       CAST(coalesce(sum(taxablevalue), 0) AS DECIMAL(28,2)) AS taxable, CAST(sum({_RAW_TAX}) AS DECIMAL(28,2)) AS raw_tax
 FROM ({STACKED_LEDGER_SQL}) GROUP BY ALL
 """
 

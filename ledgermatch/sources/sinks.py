@@ -11,8 +11,6 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgermatch.session import materialize
-
 WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
 
 
@@ -30,11 +28,11 @@ def default_table_location(spark: SparkSession, name: str, source: str = "") ->
 def write_table(df: DataFrame, path: str, *, partition_by: str | None = None, fmt: str = "parquet", ordered: bool = False) -> None:
     """Write ``df`` to ``path``; with ``partition_by`` only the partitions in ``df`` are replaced.
 
-    Rows are computed once into a copy, then those of one partition value are
-    brought together, so each gets few files; a large one is still split over tasks.  ``ordered`` rows stay as dealt.
+    Rows of one partition value are brought together on their way to the files, so
+    a small one gets one file and a large one several.  ``ordered`` rows stay as dealt.
     """
     if partition_by is not None and not ordered:
-        df = materialize(df, "rows").hint("rebalance", partition_by)
+        df = df.hint("rebalance", partition_by)
     writer = df.write.format(fmt).mode("overwrite")
     if partition_by is not None:
         writer = writer.partitionBy(partition_by).option("partitionOverwriteMode", "dynamic")

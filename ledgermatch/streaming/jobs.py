@@ -149,6 +149,16 @@ def stream_register_intake(spark: SparkSession, data_dir: str, folder: str | Non
     )
 
 
+def lines_of_touched_runs(stored: DataFrame, batch_id: int) -> DataFrame:
+    """All stored lines of the runs that have lines in the batch.
+
+    The runs come from the batch's own folders.  That filter lets Spark skip the
+    folders of all other runs before it reads any line.
+    """
+    runs = stored.where(F.col("batch_id") == batch_id).select("run_id").distinct()
+    return stored.join(runs, "run_id", "left_semi").drop("batch_id")
+
+
 def stream_run_reconcile(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Runs reconciled as their lines stream in, and again whenever more of their lines arrive.
 
@@ -168,9 +178,7 @@ def stream_run_reconcile(spark: SparkSession, data_dir: str, folder: str | None
         tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "run_id", "batch_id"
         ).parquet(lines_path)
-        runs = batch.select("run_id").distinct()
-        stored = spark.read.parquet(lines_path).join(runs, "run_id", "left_semi").drop("batch_id")
-        labelled = labelled_ledger(reconcile_stacked(stored, options))
+        labelled = labelled_ledger(reconcile_stacked(lines_of_touched_runs(spark.read.parquet(lines_path), batch_id), options))
         write_table(labelled, labels_path, partition_by="run_id")
 
     _start(stacked, base, data_dir, handle)

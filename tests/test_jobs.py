@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 from pyspark.sql import functions as F
 
 from ledgermatch.plans import activity, jobs, ledger
+from ledgermatch.sources.sinks import write_table
 from ledgermatch.streaming import jobs as streams
 
 
@@ -48,6 +50,29 @@ def test_lines_without_a_run_are_stored_and_returned(spark, data_root, scratch_d
     assert stored.count() == 80 and stored.where("run_id is null").count() == lines > 0
 
 
+def test_small_runs_get_one_file_and_large_ones_several(spark, scratch_dir):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    lines = spark.range(0, 200_000, numPartitions=8).select(F.when(F.col("id") % 10 < 5, 0).otherwise(F.col("id") % 40).alias("run_id"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    before = spark.conf.get(size)
+    spark.conf.set(size, "1MB")
+    try:
+        write_table(lines, f"{scratch_dir}/lines", partition_by="run_id")
+    finally:
+        spark.conf.set(size, before)
+    files = {run: len(glob.glob(f"{scratch_dir}/lines/run_id={run}/*.parquet")) for run in (0, 5, 9, 39)}
+    assert files.pop(0) > 2 and set(files.values()) <= {1, 2}
+    assert spark.read.parquet(f"{scratch_dir}/lines").count() == 200_000
+
+
+def test_only_folders_of_touched_runs_are_read(spark, scratch_dir):
+    stored = spark.range(4000).selectExpr("id AS row_id", "id % 40 AS run_id", "CASE WHEN id % 40 < 3 AND id > 3000 THEN 1 ELSE 0 END AS batch_id")
+    stored.repartition(1).write.partitionBy("run_id", "batch_id").parquet(f"{scratch_dir}/lines")
+    touched = streams.lines_of_touched_runs(spark.read.parquet(f"{scratch_dir}/lines"), batch_id=1)
+    assert {r.run_id: r["count"] for r in touched.groupBy("run_id").count().collect()} == {0: 100, 1: 100, 2: 100}
+    plan = touched._jdf.queryExecution().executedPlan().toString()
+    assert "dynamicpruning" in plan.split("PartitionFilters")[1]
+
+
 def test_upsert_by_batches_equals_whole(spark, data_root, scratch_dir):
     folder = small(data_root)
     cols = ["run_id", "Datasource", "row_id", "Final_Remarks", "totaltax"]
