@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Copies that the innermost block of temporary_copies has written so far.
+_copies: ContextVar[list | None] = ContextVar("copies", default=None)
 
 
 def checkpoint_root(spark: SparkSession) -> str | None:
@@ -35,14 +40,34 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
         return df.persist(StorageLevel.MEMORY_AND_DISK)
     path = f"{root.rstrip('/')}/ledgermatch/{uuid.uuid4().hex}/{name}"
     df.write.mode("errorifexists").parquet(path)
-    _remove_at_exit(spark, path)
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.deleteOnExit(target)
+    if _copies.get() is not None:
+        _copies.get().append((files, target))
     return spark.read.parquet(path)
 
 
-def _remove_at_exit(spark: SparkSession, path: str) -> None:
-    """Have the session's file system delete a copy that this run wrote when the session's process ends."""
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(target)
+@contextmanager
+def temporary_copies() -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Delete the copies that :func:`materialize` writes inside the block as soon as it ends.
+
+    Gives a function that writes the block's result, which stays.  Nothing else
+    from inside may be used afterwards, as its rows may be gone.
+    """
+    outer, made = _copies.get(), []
+    _copies.set(made)
+
+    def keep(result: DataFrame, name: str) -> DataFrame:
+        _copies.set(outer)
+        return materialize(result, name)
+
+    try:
+        yield keep
+    finally:
+        _copies.set(outer)
+        for files, target in made:
+            files.delete(target, True)
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, scratch: str | None = None) -> SparkSession:
