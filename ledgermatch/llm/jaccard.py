@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgermatch.llm.text import LAST_ID, RangeHasher, Words, id_order, mix, signed, text_slices, windows
-from ledgermatch.session import materialize
+from ledgermatch.session import materialize, temporary_copies
 from ledgermatch.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -160,6 +160,11 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     missing or repeated can share it, but never ``group``.  Empty and missing texts
     have no shingles and no group, and stay alone.  Repeated rows are linked copies.
     """
+    with temporary_copies() as keep:
+        return keep(_grouped(docs, percent), "groups")
+
+
+def _grouped(docs: DataFrame, percent: int) -> DataFrame:
     rows = materialize(signatures(docs), "signatures")
     classes = rows.where("n > 0").groupBy("class").agg(F.min(F.struct("place", "tie", "n", "bits", "bands")).alias("first"), F.count(F.lit(1)).alias("size"))
     classes = materialize(classes.select("class", "first.*", "size"), "classes")

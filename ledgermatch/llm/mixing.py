@@ -1,7 +1,7 @@
 """Mixing a corpus to target weights with soft domain membership.
 
-A softmax classifier, trained on a bounded sample of the labelled documents,
-gives every document a probability for each domain.  Projected gradient descent
+A classifier with one model per domain, trained on a bounded sample of the labelled
+documents, gives every document a probability for each domain.  Projected gradient descent
 then fits one rate of at least zero per document, so that the expected tokens of
 every domain meet their targets.  Each step is one aggregation over the corpus;
 a rate is a function of the document's probabilities, so no state is kept.
@@ -9,6 +9,7 @@ a rate is a function of the document's probabilities, so no state is kept.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -22,6 +23,7 @@ from ledgermatch.sources.tables import read_table
 
 FEATURE_BITS = 18
 PREFIX_BYTES = 5
+SHARPNESS = 6
 DOMAINS = ("clean", "poor", "toxic")
 TARGETS = {"clean": 0.98, "poor": 0.02, "toxic": 0.0}
 
@@ -39,33 +41,66 @@ def features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def scores(ids: np.ndarray, edges: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """Membership of every domain for each text: what its own model says, sharpened and scaled to a sum of 1.
+
+    Without sharpening, small doubts about many clean texts would add up to more
+    than a rare domain holds, and clean texts would go to make up for them.
+    """
     sums = np.zeros((len(ids) + 1, weights.shape[1]))
     np.cumsum(weights[ids], axis=0, out=sums[1:])
-    logits = sums[edges[1:]] - sums[edges[:-1]] + bias
-    chance = np.exp(logits - logits.max(axis=1, keepdims=True))
+    chance = _logistic(sums[edges[1:]] - sums[edges[:-1]] + bias) ** SHARPNESS
     return chance / chance.sum(axis=1, keepdims=True)
 
 
-def fit(texts: pa.Array, domain: np.ndarray, n_domains: int, steps: int = 60, rate: float = 0.15, decay: float = 1e-4) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and bias of a softmax classifier over hashed features, by full-batch Adagrad."""
-    parts = [features(data, offsets) for _, data, offsets in text_slices(texts)]
+def _logistic(values: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(values, -30, 30)))
+
+
+def fit(ids: np.ndarray, edges: np.ndarray, domain: np.ndarray, n_domains: int, least: int = 5, steps: int = 60, rate: float = 0.15, decay: float = 1e-3) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and bias of one logistic model per domain over hashed features, by full-batch Adagrad.
+
+    ``ids`` and ``edges`` are the texts' features.  A feature counts by the log of its rate in
+    the domain over its rate elsewhere, so a few telling words outweigh many common
+    ones; features of fewer than ``least`` texts are left out, since they would only be learned by heart.
+    """
     weights, bias = np.zeros((1 << FEATURE_BITS, n_domains)), np.zeros(n_domains)
-    if not parts:
+    text = np.repeat(np.arange(len(domain)), np.diff(edges))
+    held = np.stack([np.bincount(ids[domain[text] == k], minlength=1 << FEATURE_BITS) for k in range(n_domains)], axis=1)
+    used = np.flatnonzero(held.sum(axis=1) >= least)
+    if not len(used):
         return weights, bias
-    ids = np.concatenate([p[0] for p in parts])
-    edges = np.append(0, np.cumsum(np.concatenate([np.diff(p[1]) for p in parts])))
-    used, ids = np.unique(ids, return_inverse=True)
-    text, own = np.repeat(np.arange(len(domain)), np.diff(edges)), np.eye(n_domains)[domain]
-    w, seen, seen_bias = np.zeros((len(used), n_domains)), 1e-8, 1e-8
-    for _ in range(steps):
-        error = scores(ids, edges, w, bias) - own
-        slope = np.stack([np.bincount(ids, error[text, k], len(used)) for k in range(n_domains)], axis=1) + decay * len(domain) * w
-        seen, seen_bias = seen + slope**2, seen_bias + error.sum(axis=0) ** 2
-        w, bias = w - rate * slope / np.sqrt(seen), bias - rate * error.sum(axis=0) / np.sqrt(seen_bias)
-    weights[used] = w
+    held, size = held[used], np.bincount(domain, minlength=n_domains)
+    telling = np.log((held + 1) / (size + 2)) - np.log((held.sum(axis=1, keepdims=True) - held + 1) / (len(domain) - size + 2))
+    known = np.isin(ids, used)
+    place, text = np.searchsorted(used, ids[known]), text[known]
+    for k in range(n_domains):
+        value, own = telling[place, k], domain == k
+        w, b, seen, seen_bias = np.zeros(len(used)), 0.0, 1e-8, 1e-8
+        for _ in range(steps):
+            error = _logistic(np.bincount(text, value * w[place], len(domain)) + b) - own
+            slope = np.bincount(place, value * error[text], len(used)) + decay * len(domain) * w
+            seen, seen_bias = seen + slope**2, seen_bias + error.sum() ** 2
+            w, b = w - rate * slope / np.sqrt(seen), b - rate * error.sum() / np.sqrt(seen_bias)
+        weights[used, k], bias[k] = w * telling[:, k], b
     return weights, bias
 
 
+def labelled_features(texts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Features, each text's range of them, and domain of every row of (text, domain); the texts stay on the executors."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, data, offsets in text_slices(batch.column(0)):
+                ids, edges, _ = features(data, offsets)
+                lists = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(ids, pa.int32()))
+                yield pa.RecordBatch.from_arrays([lists, batch.column(1).slice(row, len(lists))], ["ids", "domain"])
+
+    found = texts.select("text", "domain").mapInArrow(listed, "ids array<int>, domain int").toArrow()
+    lists = found.column(0).combine_chunks()
+    sizes = lists.value_lengths().to_numpy(zero_copy_only=False)
+    return lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64), np.append(0, np.cumsum(sizes)).astype(np.int64), found.column(1).to_numpy().astype(np.int64)
+
+
 def label_domains(labels: DataFrame) -> DataFrame:
     """(doc_id, domain number) from quality and toxic flags; a document labelled twice keeps its worse label."""
     domain = F.when(F.col("toxic") == 1, 2).when(F.col("quality") == 0, 1).otherwise(0)
@@ -81,8 +116,7 @@ def classify(docs: DataFrame, labels: DataFrame, sample: int = 6000) -> DataFram
     domains = label_domains(labels)
     share = int((1 << 20) * min(1.0, sample / max(domains.count(), 1)))
     chosen = domains.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share)
-    known = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "domain").toArrow()
-    model = fit(known.column(0).combine_chunks(), known.column(1).to_numpy(), len(DOMAINS))
+    model = fit(*labelled_features(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")), len(DOMAINS))
     frozen = docs.sparkSession.sparkContext.broadcast(tuple(x.astype(np.float32) for x in model))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,7 +155,7 @@ def fit_rates(rows: DataFrame, targets: Mapping[str, float] = TARGETS, most: flo
     total is set by the first domain, which keeps the tokens it has.  Plain steps
     settle the documents that surely belong to a domain.  What then remains of an
     error is doubt spread over many documents, which steps scaled by the curvature
-    remove.  If no rates meet all targets, those of the plain steps stay.
+    remove.  If no rates meet all targets, those of the plain steps stay, with a warning.
     """
     domains, pairs = range(len(DOMAINS)), [(j, k) for j in range(len(DOMAINS)) for k in range(j + 1)]
 
@@ -143,6 +177,7 @@ def fit_rates(rows: DataFrame, targets: Mapping[str, float] = TARGETS, most: flo
     size = np.maximum(np.maximum(held, goal), 1.0)
     while (error := np.abs((held - goal) / size).max()) >= close:
         if len(taken) == steps:
+            warnings.warn(f"no rates meet the target weights: a domain is off by {error:.0%} of its tokens", stacklevel=2)
             return rate_of(taken[:plain], most)
         if plain is None and error > 0.9 * before:
             plain = len(taken)

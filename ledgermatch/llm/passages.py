@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgermatch.llm.repeats import Units, keyed, repeated
 from ledgermatch.llm.text import LAST_ID, id_order, text_slices
-from ledgermatch.session import materialize
+from ledgermatch.session import materialize, temporary_copies
 from ledgermatch.sources.tables import read_table
 
 UNITS = Units(words=True, window=50, trigger=16)
@@ -112,7 +112,9 @@ def remove_passages(docs: DataFrame, units: Units = UNITS) -> DataFrame:
                     ["row", "text", "n_words", "n_removed"],
                 )
 
-    held = recurring_passages(keyed(docs), units).groupBy("place", "tie").agg(F.collect_set(F.struct("first", "passage")).alias("passages"))
+    with temporary_copies() as keep:
+        held = recurring_passages(keyed(docs), units).groupBy("place", "tie").agg(F.collect_set(F.struct("first", "passage")).alias("passages"))
+        held = keep(held, "passages")
     texts = docs.select(row, id_order().alias("place"), F.xxhash64("text").alias("tie"), "text").join(held, ["place", "tie"], "left")
     return texts.select("row", "place", "text", "passages").mapInArrow(streamed, f"row {kind}, text string, n_words long, n_removed long").select("row.*", "text", "n_words", "n_removed")
 
