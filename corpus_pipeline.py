@@ -18,6 +18,20 @@ from ledgermatch.session import materialize
 from ledgermatch.sources.tables import read_table
 
 
+def _narrow(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, with all other columns in one, so that no operator's own columns clash with them."""
+    others = [F.col(c) for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(F.lit(True).alias("_present"), *others).alias("others"))
+
+
+def _wide(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again; ``n_chars``, if there is one, counts the text as it is now."""
+    columns = {c: F.col(c) if c in ("doc_id", "text") else F.col("others")[c] for c in docs.columns}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return rows.select(*[value.alias(c) for c, value in columns.items()])
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the standard quality policy rejects."""
     return passing_documents(docs)
@@ -25,19 +39,19 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
-    return one_of_each(docs)
+    return _wide(one_of_each(_narrow(docs)), docs)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; a document that is nothing else goes."""
-    cut = remove_passages(docs).where("n_removed = 0 or n_removed < n_words")
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    return _wide(remove_passages(_narrow(docs)).where("n_removed = 0 or n_removed < n_words"), docs)
 
 
 def target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop documents so that clean, poor and toxic text have their target weights."""
-    mixed = mix(docs.withColumn("_text", F.col("text")), read_table(spark, sf_dir, "labels")).withColumnRenamed("_text", "text")
-    return mixed.where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    rows = _narrow(docs).withColumn("kept_text", F.col("text"))
+    mixed = mix(rows, read_table(spark, sf_dir, "labels")).withColumnRenamed("kept_text", "text").where("copies > 0")
+    return _wide(mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))), docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
