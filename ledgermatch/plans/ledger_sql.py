@@ -39,7 +39,7 @@ _TOKENS = (
 def _stripped(col: str) -> str:
     text = f"regexp_replace({col}, '[ A-Za-z]', '', 'g')"
     for token in _TOKENS:
-        text = f"CASE WHEN contains({col}, '{token}') THEN replace({text}, '{token}', '') ELSE {text} END"
+        text = f"replace({text}, CASE WHEN contains({col}, '{token}') THEN '{token}' ELSE '' END, '')"
     return f"regexp_replace({text}, '[-/&]', '', 'g')"
 
 
