@@ -11,6 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Copies that the innermost block of temporary_copies has written so far.
 _copies: ContextVar[list | None] = ContextVar("copies", default=None)
 
@@ -26,6 +27,17 @@ def checkpoint_root(spark: SparkSession) -> str | None:
         return None
 
 
+@contextmanager
+def shuffle_files_deleted(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete each query's shuffle files when the query ends, not when the JVM next collects garbage."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING, "false")
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once and continue from the written copy.
 
@@ -39,7 +51,8 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     if root is None:
         return df.persist(StorageLevel.MEMORY_AND_DISK)
     path = f"{root.rstrip('/')}/ledgermatch/{uuid.uuid4().hex}/{name}"
-    df.write.mode("errorifexists").parquet(path)
+    with shuffle_files_deleted(spark):
+        df.write.mode("errorifexists").parquet(path)
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     files = target.getFileSystem(spark._jsc.hadoopConfiguration())
     files.deleteOnExit(target)
