@@ -2,9 +2,12 @@
 
 Rolling-hash triggers cut every text into phrases that overlap by almost a whole
 window, so each window lies in exactly one phrase.  The distinct phrases are the
-dictionary and their occurrences, in corpus order, the parse.  Highly repetitive
-text is settled in the parse; only windows of phrases that share a trigger are
-sorted as suffixes of the dictionary.
+dictionary; their occurrences in corpus order are the parse.  A phrase that the
+parse has seen before is a repeat as a whole, which settles highly repetitive
+text.  The suffixes of the dictionary are then sorted: equal windows stand side by
+side in its suffix array, and the parse says which of them comes first.
+
+Equal windows have equal triggers, so the dictionary is sorted in shards by trigger.
 """
 
 from __future__ import annotations
@@ -16,11 +19,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermatch.llm.repeats import Units, keyed, repeated
-from ledgermatch.llm.text import LAST_ID, text_slices
+from ledgermatch.llm.repeats import PLACE, Units, compared_phrases, keyed, repeated_windows
+from ledgermatch.llm.text import LAST_ID, text_slices, windows
+from ledgermatch.session import materialize, temporary_copies
 from ledgermatch.sources.tables import read_table
 
 UNITS = Units(words=False, window=100, trigger=30)
+#: A trigger in more distinct phrases than this has its windows compared one by one, by hash, so that no task holds them all.
+CROWD = 20_000
+#: Bytes of phrases that one suffix array covers, besides the rest of the last trigger's.
+SORTED_BYTES = 1 << 21
 SCHEMA = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
 
 
@@ -32,7 +40,87 @@ def covered(starts: np.ndarray, counts: np.ndarray, window: int, length: int) ->
     return np.cumsum(change[:-1]) > 0
 
 
-def remove_repeats(docs: DataFrame, units: Units = UNITS) -> DataFrame:
+def dictionary(texts: DataFrame, phrases: DataFrame, window: int) -> DataFrame:
+    """(trigger, place, tie, start, content) with the bytes of the given phrases."""
+
+    def quoted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, data, offsets in text_slices(batch.column(2)):
+                own = batch.slice(row, len(offsets) - 1)
+                lists = own.column(3)
+                text = np.repeat(np.arange(len(own)), lists.value_lengths().to_numpy())
+                start, count, trigger = (lists.flatten().field(c).to_numpy() for c in range(3))
+                begin = offsets[text] + start
+                content = [data[a:b].tobytes() for a, b in zip(begin, begin + count - 1 + window)]
+                place, tie = (own.column(c).take(pa.array(text)) for c in (0, 1))
+                yield pa.RecordBatch.from_arrays([pa.array(trigger), place, tie, pa.array(start), pa.array(content, pa.binary())], ["trigger", "place", "tie", "start", "content"])
+
+    lists = phrases.groupBy("place", "tie").agg(F.collect_set(F.struct("start", "count", "trigger")).alias("phrases"))
+    return texts.join(lists, ["place", "tie"]).select("place", "tie", "text", "phrases").mapInArrow(quoted, f"trigger long, {PLACE}, start long, content binary")
+
+
+def repeats_in_order(phrases: pa.Table, window: int) -> pa.RecordBatch:
+    """Runs of windows that stand earlier in one of the phrases, by a suffix array over all of them."""
+    spot = [phrases.column(c).to_numpy() for c in ("place", "tie", "start")]
+    order = np.lexsort(spot[::-1])
+    place, tie, start = (c[order] for c in spot)
+    new = np.ones(len(order), bool)
+    new[1:] = (place[1:] != place[:-1]) | (tie[1:] != tie[:-1]) | (start[1:] != start[:-1])
+    place, tie, start = place[new], tie[new], start[new]
+    content = phrases.column("content").take(pa.array(order[new])).to_pylist()
+    bounds = np.cumsum([0, *map(len, content)])
+    at, phrase = windows(bounds, window)
+    data = np.frombuffer(b"".join(content), np.uint8)
+    suffixes = np.lib.stride_tricks.sliding_window_view(data, window)[at].view(f"V{window}").ravel()
+    # The sort is stable and windows are in corpus order, so the first of equal ones stays.
+    array = np.argsort(suffixes, kind="stable")
+    suffixes = suffixes[array]
+    later = np.zeros(len(at) + 1, bool)
+    later[array[1:][suffixes[1:] == suffixes[:-1]]] = True
+    joined = np.zeros(len(at) + 1, bool)
+    joined[1:-1] = later[:-2] & (phrase[1:] == phrase[:-1])
+    first = np.flatnonzero(later & ~joined)
+    last = np.flatnonzero(later[:-1] & ~(later[1:] & joined[1:]))
+    owner = phrase[first]
+    columns = [place[owner], tie[owner], start[owner] + at[first] - bounds[owner], last - first + 1]
+    return pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["place", "tie", "start", "count"])
+
+
+def sorted_repeats(phrases: DataFrame, window: int) -> DataFrame:
+    """(place, tie, start, count) of windows that repeat an earlier one of the dictionary."""
+
+    def ordered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in filter(len, batches):
+            held.append(batch)
+            size += batch.nbytes
+            if size > SORTED_BYTES:
+                block = pa.Table.from_batches(held)
+                trigger = block.column("trigger").to_numpy()
+                # The last trigger may go on in the next batch.
+                whole = int(np.searchsorted(trigger, trigger[-1]))
+                if whole:
+                    yield repeats_in_order(block.slice(0, whole), window)
+                    rest = block.slice(whole).combine_chunks()
+                    held, size = rest.to_batches(), 0
+        if held:
+            yield repeats_in_order(pa.Table.from_batches(held), window)
+
+    return phrases.repartition("trigger").sortWithinPartitions("trigger").mapInArrow(ordered, PLACE + ", start long, count long")
+
+
+def repeated_runs(texts: DataFrame, units: Units = UNITS, crowd: int = CROWD) -> DataFrame:
+    """(place, tie, start, count): runs of windows of keyed documents that also start earlier in the corpus."""
+    parsed = compared_phrases(texts, units, other_documents=False)
+    distinct = parsed.where("not later").select("place", "tie", "start", "count", "trigger")
+    crowded = materialize(distinct.groupBy("trigger").count().where(F.col("count") > crowd).select("trigger"), "crowded")
+    ordered = sorted_repeats(dictionary(texts, distinct.join(crowded, "trigger", "left_anti"), units.window), units.window)
+    single = repeated_windows(texts, distinct.join(crowded, "trigger", "left_semi"), units, other_documents=False)
+    columns = ["place", "tie", "start", "count"]
+    return parsed.where("later").select(columns).unionByName(ordered).unionByName(single.select(columns))
+
+
+def remove_repeats(docs: DataFrame, units: Units = UNITS, crowd: int = CROWD) -> DataFrame:
     """What is left of every text as bytes, without each string of a window's length that also starts earlier.
 
     Strings are judged on the input, so a chain of overlapping copies goes as a
@@ -56,7 +144,9 @@ def remove_repeats(docs: DataFrame, units: Units = UNITS) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns, kinds)], [f.split()[0] for f in SCHEMA.split(", ")])
 
     texts = keyed(docs)
-    runs = repeated(texts, units, other_documents=False).groupBy("place", "tie").agg(F.collect_list(F.struct("start", "count")).alias("runs"))
+    with temporary_copies() as keep:
+        runs = repeated_runs(texts, units, crowd).groupBy("place", "tie").agg(F.collect_set(F.struct("start", "count")).alias("runs"))
+        runs = keep(runs, "runs")
     doc_id = F.when(F.col("place") != LAST_ID, F.col("place")).alias("doc_id")
     return texts.join(runs, ["place", "tie"], "left").select(doc_id, "text", "runs").mapInArrow(cut, SCHEMA)
 

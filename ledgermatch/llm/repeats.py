@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermatch.llm.text import RangeHasher, Words, byte_values, id_order, signed, text_slices, windows
@@ -82,11 +82,7 @@ def parse(docs: DataFrame, units: Units) -> DataFrame:
 
 
 def single_windows(docs: DataFrame, phrases: DataFrame, units: Units) -> DataFrame:
-    """(place, tie, start, content) for every window of the given phrases, where ``content`` is a hash.
-
-    Windows of bytes come in suffix order within each part of the dictionary, so
-    equal ones stand side by side.
-    """
+    """(place, tie, start, content) for every window of the given phrases, where ``content`` is a hash."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,15 +96,36 @@ def single_windows(docs: DataFrame, phrases: DataFrame, units: Units) -> DataFra
                 start = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
                 at = start + bounds[text]
                 content = signed(RangeHasher(values)(at, at + units.window))
-                if not units.words:
-                    order = np.argsort(data[at[:, None] + np.arange(units.window)].view(f"V{units.window}").ravel(), kind="stable")
-                    content, text, start = content[order], text[order], start[order]
                 yield pa.RecordBatch.from_arrays([pa.array(place[row + text]), pa.array(tie[row + text]), pa.array(start), pa.array(content)], ["place", "tie", "start", "content"])
 
     lists = phrases.groupBy("place", "tie").agg(F.collect_set(F.struct("start", "count")).alias("ranges"))
     return docs.join(lists, ["place", "tie"]).select("place", "tie", "text", "ranges").mapInArrow(listed, PLACE + ", start long, content long")
 
 
+def is_later(other_documents: bool) -> Column:
+    """Whether a row stands after its ``source``: in a later document or, without ``other_documents``, anywhere later."""
+    return F.col("place") > F.col("source.place") if other_documents else F.struct(*SPOT) > F.col("source")
+
+
+def compared_phrases(docs: DataFrame, units: Units, other_documents: bool) -> DataFrame:
+    """Phrases of keyed documents that may repeat something: (place, tie, start, count, trigger, source, later).
+
+    A phrase that stands earlier as a whole is ``later``, with its first place as
+    ``source``.  The others share their trigger with a different phrase.
+    """
+    phrases = parse(docs, units)
+    triggers = phrases.groupBy("trigger").agg(F.count(F.lit(1)).alias("n"), (F.min("phrase") < F.max("phrase")).alias("contested")).where("n > 1")
+    rows = phrases.join(materialize(triggers.select("trigger", "contested"), "triggers"), "trigger").select(*SPOT, "count", "trigger", "phrase", "contested")
+    rows = with_source(materialize(rows, "phrases"), "phrase").withColumn("later", F.coalesce(is_later(other_documents), F.lit(False)))
+    return materialize(rows.where("later or contested").drop("phrase", "contested"), "settled")
+
+
+def repeated_windows(docs: DataFrame, phrases: DataFrame, units: Units, other_documents: bool) -> DataFrame:
+    """Each window of the given phrases that stands earlier in one of them, as a run of one window."""
+    single = with_source(single_windows(docs, phrases, units), "content").where(is_later(other_documents))
+    return single.select(*SPOT, F.lit(1).cast("long").alias("count"), "source")
+
+
 def repeated(docs: DataFrame, units: Units, other_documents: bool) -> DataFrame:
     """Runs of windows that also start earlier, with one earlier place of each.
 
@@ -117,15 +134,8 @@ def repeated(docs: DataFrame, units: Units, other_documents: bool) -> DataFrame:
     (place, tie, start, count, source), where source has place, tie and start.
     Rows that repeat a whole document count as that document.
     """
-    later = F.col("place") > F.col("source.place") if other_documents else F.struct(*SPOT) > F.col("source")
-    phrases = parse(docs, units)
-    triggers = phrases.groupBy("trigger").agg(F.count(F.lit(1)).alias("n"), (F.min("phrase") < F.max("phrase")).alias("contested")).where("n > 1")
-    rows = phrases.join(materialize(triggers.select("trigger", "contested"), "triggers"), "trigger").select(*SPOT, "count", "phrase", "contested")
-    rows = with_source(materialize(rows, "phrases"), "phrase").withColumn("later", F.coalesce(later, F.lit(False)))
-    rows = materialize(rows.where("later or contested").drop("phrase", "contested"), "settled")
-    single = with_source(single_windows(docs, rows.where("not later"), units), "content").where(later).withColumn("count", F.lit(1).cast("long"))
-    columns = [*SPOT, "count", "source"]
-    return rows.where("later").select(columns).unionByName(single.select(columns))
+    rows = compared_phrases(docs, units, other_documents)
+    return rows.where("later").select(*SPOT, "count", "source").unionByName(repeated_windows(docs, rows.where("not later"), units, other_documents))
 
 
 def with_source(rows: DataFrame, key: str) -> DataFrame:

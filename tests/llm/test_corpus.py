@@ -64,8 +64,10 @@ def test_passages_match_brute_force(docs, texts):
     assert got[5].n_removed == 300 and got[2].n_removed == 80
 
 
-def test_bytes_match_brute_force(docs, texts):
-    got = {r.doc_id: r for r in bytes_dedup.remove_repeats(docs).collect()}
+@pytest.mark.parametrize(("crowd", "sorted_bytes"), [(bytes_dedup.CROWD, bytes_dedup.SORTED_BYTES), (bytes_dedup.CROWD, 1), (1, 1)])
+def test_bytes_match_brute_force(docs, texts, monkeypatch, crowd, sorted_bytes):
+    monkeypatch.setattr(bytes_dedup, "SORTED_BYTES", sorted_bytes)
+    got = {r.doc_id: r for r in bytes_dedup.remove_repeats(docs, crowd=crowd).collect()}
     seen = set()
     for i, text in texts.items():
         data, gone = (text or "").encode(), set()
