@@ -108,8 +108,9 @@ def sets_of(docs: DataFrame, classes: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*part.columns[:3], pa.array(sets, pa.binary())], ["class", "n", "bits", "hashes"])
 
     texts = docs.select(id_order().alias("place"), F.xxhash64("text").alias("tie"), "text")
-    found = texts.join(classes, ["place", "tie"]).select("class", "n", "bits", "text")
-    return found.mapInArrow(hashed, "class long, n long, bits array<long>, hashes binary").dropDuplicates(["class"])
+    # Repeated rows go while the join still has them side by side, so that no hashes are shuffled.
+    found = texts.join(classes, ["place", "tie"]).dropDuplicates(["place", "tie"]).select("class", "n", "bits", "text")
+    return found.mapInArrow(hashed, "class long, n long, bits array<long>, hashes binary")
 
 
 def may_link(a: str, b: str, percent: int) -> Column:
