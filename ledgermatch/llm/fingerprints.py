@@ -15,18 +15,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgermatch.llm.text import RangeHasher, byte_values, id_order, text_slices
+from ledgermatch.session import materialize
 from ledgermatch.sources.tables import read_table
 
-FINE, COARSE = 1, 3
+LEVELS = (2, 3)
 NAMES = 64
-ENOUGH = 16
-ROWS_PER_RUN = 2_000
-MOST_RUNS = 10_000
 SCHEMA = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+Fingerprint = tuple[np.ndarray, ...]
 
 
 def _starts(bounds: np.ndarray, n: int) -> np.ndarray:
@@ -69,49 +69,81 @@ def smallest_names(names: np.ndarray, bounds: np.ndarray, most: int = NAMES) ->
     return [low[a : min(a + most, b)] for a, b in zip(edges[:-1], edges[1:])]
 
 
-def fingerprints(texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """(coarse, fine) names of every text; an empty text has none."""
+def fingerprints(texts: list[str]) -> list[Fingerprint]:
+    """The smallest names of every text on each of ``LEVELS``; an empty text has none."""
     found = []
     for _, data, offsets in text_slices(pa.array(texts, pa.large_string())):
-        names, bounds, levels = byte_values(data), offsets, {}
-        for level in range(1, COARSE + 1):
+        names, bounds, levels = byte_values(data), offsets, []
+        for level in range(1, max(LEVELS) + 1):
             names, bounds = parse_level(names, bounds)
-            levels[level] = smallest_names(names, bounds) if level in (FINE, COARSE) else None
-        found += zip(levels[COARSE], levels[FINE])
+            if level in LEVELS:
+                levels.append(smallest_names(names, bounds))
+        found += zip(*levels)
     return found
 
 
-def as_text(fingerprint: tuple[np.ndarray, np.ndarray]) -> str:
+def as_text(fingerprint: Fingerprint) -> str:
     return ":".join(names.astype(">u4").tobytes().hex() for names in fingerprint)
 
 
-def likeness(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
-    """Estimated share of common phrases, on the coarse level if both texts have enough of them; two empty texts are alike."""
-    x, y = (a[0], b[0]) if min(len(a[0]), len(b[0])) >= ENOUGH else (a[1], b[1])
-    union = np.union1d(x, y)[:NAMES]
-    return float(len(np.intersect1d(np.intersect1d(x, y, True), union, True)) / len(union)) if len(union) else 1.0
-
-
-def with_next(docs: DataFrame) -> DataFrame:
-    """Deal documents into runs of descending ids, sorted within partitions; ``carried`` rows repeat the next run's first document.
-
-    Run limits are quantiles of the ids.  Missing ids stand first.
-    """
-    docs = docs.select(F.col("doc_id").cast("long"), "text", id_order().alias("place"))
-    ids = docs.select("place")
-    runs = min(MOST_RUNS, max(1, ids.count() // ROWS_PER_RUN))
-    limits = ids.select(F.percentile_approx("place", [i / runs for i in range(1, runs)] or [0.5], 10_000)).first()[0] or []
-    limits = sorted(set(limits))
-    run = F.size(F.filter(F.array(*[F.lit(x).cast("long") for x in limits]), lambda limit: limit >= F.col("place")))
-    docs = docs.withColumn("run", run).withColumn("tie", F.xxhash64("text"))
-    firsts = docs.groupBy("run").agg(F.min(F.struct(-F.col("place"), "tie")).alias("first")).orderBy("run").collect()
-    if not firsts:
-        return docs.withColumn("carried", F.lit(False))
-    heads = [(r["run"], firsts[i - 1]["run"], -r["first"][0], r["first"][1]) for i, r in enumerate(firsts)]
-    heads = docs.sparkSession.createDataFrame(heads, "run int, to int, place long, tie long")
-    carried = docs.join(F.broadcast(heads), ["run", "place", "tie"]).dropDuplicates(["run"])
-    every = docs.withColumn("carried", F.lit(False)).unionByName(carried.select("doc_id", "text", "place", F.col("to").alias("run"), "tie", F.lit(True).alias("carried")))
-    return every.repartition("run").sortWithinPartitions("run", "carried", F.desc("place"), "tie")
+def likeness(a: Fingerprint, b: Fingerprint) -> float:
+    """Estimated share of common phrases, as the mean over the levels; two empty texts are alike."""
+    shares = []
+    for x, y in zip(a, b):
+        union = np.union1d(x, y)[:NAMES]
+        shares.append(len(np.intersect1d(np.intersect1d(x, y, True), union, True)) / len(union) if len(union) else 1.0)
+    return float(np.mean(shares))
+
+
+def compared(ids: list[int | None], texts: list[str]) -> list[tuple]:
+    """Rows of ``SCHEMA`` for all texts but the last, each compared with its edited copy and with the text after it."""
+    own = fingerprints(texts)
+    thirds = [len(text) // 3 for text in texts[:-1]]
+    edited = [text[: len(text) - n] + after[:n] for text, after, n in zip(texts, texts[1:], thirds)]
+    return [
+        (doc_id, len(text), hashlib.sha256(copy.encode()).hexdigest(), as_text(mine), as_text(new), likeness(mine, new), likeness(mine, after))
+        for doc_id, text, copy, mine, after, new in zip(ids, texts, edited, own, own[1:], fingerprints(edited))
+    ]
+
+
+def _record_batch(rows: list[tuple]) -> pa.RecordBatch:
+    types = {"long": pa.int64(), "string": pa.string(), "double": pa.float64()}
+    fields = [field.split() for field in SCHEMA.split(", ")]
+    columns = zip(*rows) if rows else [()] * len(fields)
+    return pa.RecordBatch.from_arrays([pa.array(c, types[kind]) for c, (_, kind) in zip(columns, fields)], [name for name, _ in fields])
+
+
+def _within_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare a task's ordered documents; its first and last come out with their texts too, as their neighbours may be elsewhere."""
+    task, held = TaskContext.get().partitionId(), None
+
+    def with_edges(rows: list[tuple], edges: list[tuple]) -> pa.RecordBatch:
+        batch = _record_batch(rows + [(doc_id, *[None] * 6) for doc_id, _, _ in edges])
+        missing = [None] * len(rows)
+        more = [
+            pa.array(missing + [task] * len(edges), pa.int64()),
+            pa.array(missing + [edge for _, _, edge in edges], pa.string()),
+            pa.array(missing + [text for _, text, _ in edges], pa.string()),
+        ]
+        return pa.RecordBatch.from_arrays([*batch.columns, *more], [*batch.schema.names, "task", "edge", "text"])
+
+    for batch in batches:
+        for row, _, offsets in text_slices(batch.column(1)):
+            part = batch.slice(row, len(offsets) - 1)
+            ids, texts = part.column(0).to_pylist(), [text or "" for text in part.column(1).to_pylist()]
+            edges = [] if held else [(ids[0], texts[0], "first")]
+            if held:
+                ids, texts = [held[0], *ids], [held[1], *texts]
+            held = ids[-1], texts[-1]
+            yield with_edges(compared(ids, texts), edges)
+    if held:
+        yield with_edges([], [(*held, "last")])
+
+
+def _between_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for doc_id, text, after in zip(*[column.to_pylist() for column in batch.columns]):
+            yield _record_batch(compared([doc_id], [text, after]))
 
 
 def compare_with_edits(docs: DataFrame) -> DataFrame:
@@ -119,31 +151,26 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
 
     Documents follow each other by descending id, the first after the last.  The
     last third of the characters is replaced by as many of the next text.  A
-    missing text counts as empty.
-    """
+    missing text counts as empty.  Documents without an id stand first, by a hash
+    of their texts.
 
-    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for batch in batches:
-            for first in range(0, len(batch), 512):
-                part = batch.slice(first, 512)
-                rows = held + list(zip(*[part.column(c).to_pylist() for c in ("doc_id", "text", "carried")]))
-                held = rows[-1:]
-                texts = [text or "" for _, text, _ in rows]
-                own = fingerprints(texts)
-                real = [i for i in range(len(rows) - 1) if not rows[i][2]]
-                thirds = [len(texts[i]) // 3 for i in real]
-                edited = [texts[i][: len(texts[i]) - n] + texts[i + 1][:n] for i, n in zip(real, thirds)]
-                changed = fingerprints(edited)
-                out = [
-                    (rows[i][0], len(texts[i]), hashlib.sha256(text.encode()).hexdigest(), as_text(own[i]), as_text(new), likeness(own[i], new), likeness(own[i], own[i + 1]))
-                    for i, text, new in zip(real, edited, changed)
-                ]
-                yield pa.RecordBatch.from_pylist([dict(zip(names, row)) for row in out], schema)
-
-    names = [field.split()[0] for field in SCHEMA.split(", ")]
-    schema = pa.schema(list(zip(names, [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()])))
-    return with_next(docs).select("doc_id", "text", "carried").mapInArrow(signed, SCHEMA)
+    The documents are sorted over all tasks.  Each task compares its own; what
+    follows a task's last document is looked up afterwards, among one document of
+    each task.
+    """
+    order = [F.desc("place"), F.asc("tie")]
+    rows = docs.select(F.col("doc_id").cast("long"), "text", id_order().alias("place"), F.xxhash64("text").alias("tie"))
+    rows = rows.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
+    found = materialize(rows.mapInArrow(_within_tasks, f"{SCHEMA}, task long, edge string, text string"), "compared")
+
+    first, last = (found.where(F.col("edge") == edge) for edge in ("first", "last"))
+    # One number for each task, so a single window can hold them.
+    whole = Window.partitionBy(F.lit(0))
+    after = F.coalesce(F.lead("task").over(whole.orderBy("task")), F.min("task").over(whole))
+    tasks = first.select("task", after.alias("after"))
+    following = first.select(F.col("task").alias("after"), F.col("text").alias("next_text"))
+    ends = last.select("task", "doc_id", "text").join(tasks, "task").join(following, "after").select("doc_id", "text", "next_text")
+    return found.where("edge is null").select(*[field.split()[0] for field in SCHEMA.split(", ")]).unionByName(ends.mapInArrow(_between_tasks, SCHEMA))
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -182,6 +182,22 @@ def test_fingerprints_follow_edits(docs, texts):
     assert got[3].fingerprint == got[5].fingerprint and got[4].near_next > 0.8 > got[3].near_next
 
 
+@pytest.mark.parametrize("tasks", [1, 7, 300])
+def test_fingerprints_do_not_depend_on_tasks(spark, monkeypatch, tasks):
+    """Single documents, empty tasks and documents without ids: each is compared with the one after it in the whole table."""
+    texts = [" ".join(prose(i, 5 + 9 * (i % 7))) if i % 11 else None for i in range(120)]
+    rows = [(i if i < 100 else None, text) for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    ties = {r.text: r.tie for r in docs.select("text", F.xxhash64("text").alias("tie")).collect()}
+    order = sorted(rows, key=lambda row: (row[0] is not None, -(row[0] or 0), ties[row[1]]))
+    names = [text or "" for _, text in order]
+    expected = fingerprints.compared([i for i, _ in order], names + names[:1])
+    by_range = type(docs).repartitionByRange
+    monkeypatch.setattr(type(docs), "repartitionByRange", lambda df, *columns: by_range(df, tasks, *columns))
+    got = [tuple(row) for row in fingerprints.compare_with_edits(docs).collect()]
+    assert sorted(got, key=str) == sorted(expected, key=str)
+
+
 def test_mixing_meets_its_targets(spark):
     rows = [(i, f"plain words {i} " + ("vile awful nasty cruel" if i % 4 == 0 else "kind gentle warm calm")) for i in range(200)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
