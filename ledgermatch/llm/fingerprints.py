@@ -5,7 +5,7 @@ times until only a handful of colours is left; phrases start where the colour is
 a local minimum.  Where a phrase starts depends on a few symbols around it, so
 equal substrings are cut alike wherever they stand.  Phrases get names, and the
 sequence of names is parsed again.  A fingerprint keeps the smallest names of
-two levels.
+the second level, whatever the length of the text.
 """
 
 from __future__ import annotations
@@ -23,10 +23,11 @@ from ledgermatch.llm.text import RangeHasher, byte_values, id_order, text_slices
 from ledgermatch.session import materialize
 from ledgermatch.sources.tables import read_table
 
-LEVELS = (2, 3)
+LEVEL = 2
 NAMES = 64
 SCHEMA = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
-Fingerprint = tuple[np.ndarray, ...]
+#: The same columns as they are stored in between, at half the size.
+COMPACT = SCHEMA.replace("string", "binary")
 
 
 def _starts(bounds: np.ndarray, n: int) -> np.ndarray:
@@ -69,46 +70,41 @@ def smallest_names(names: np.ndarray, bounds: np.ndarray, most: int = NAMES) ->
     return [low[a : min(a + most, b)] for a, b in zip(edges[:-1], edges[1:])]
 
 
-def fingerprints(texts: list[str]) -> list[Fingerprint]:
-    """The smallest names of every text on each of ``LEVELS``; an empty text has none."""
+def fingerprints(texts: list[str]) -> list[np.ndarray]:
+    """The smallest phrase names of every text; an empty text has none."""
     found = []
     for _, data, offsets in text_slices(pa.array(texts, pa.large_string())):
-        names, bounds, levels = byte_values(data), offsets, []
-        for level in range(1, max(LEVELS) + 1):
+        names, bounds = byte_values(data), offsets
+        for _ in range(LEVEL):
             names, bounds = parse_level(names, bounds)
-            if level in LEVELS:
-                levels.append(smallest_names(names, bounds))
-        found += zip(*levels)
+        found += smallest_names(names, bounds)
     return found
 
 
-def as_text(fingerprint: Fingerprint) -> str:
-    return ":".join(names.astype(">u4").tobytes().hex() for names in fingerprint)
+def as_bytes(fingerprint: np.ndarray) -> bytes:
+    return fingerprint.astype(">u4").tobytes()
 
 
-def likeness(a: Fingerprint, b: Fingerprint) -> float:
-    """Estimated share of common phrases, as the mean over the levels; two empty texts are alike."""
-    shares = []
-    for x, y in zip(a, b):
-        union = np.union1d(x, y)[:NAMES]
-        shares.append(len(np.intersect1d(np.intersect1d(x, y, True), union, True)) / len(union) if len(union) else 1.0)
-    return float(np.mean(shares))
+def likeness(a: np.ndarray, b: np.ndarray) -> float:
+    """Estimated share of common phrases; two empty texts are alike."""
+    union = np.union1d(a, b)[:NAMES]
+    return len(np.intersect1d(np.intersect1d(a, b, True), union, True)) / len(union) if len(union) else 1.0
 
 
 def compared(ids: list[int | None], texts: list[str]) -> list[tuple]:
-    """Rows of ``SCHEMA`` for all texts but the last, each compared with its edited copy and with the text after it."""
+    """Rows of ``COMPACT`` for all texts but the last, each compared with its edited copy and with the text after it."""
     own = fingerprints(texts)
     thirds = [len(text) // 3 for text in texts[:-1]]
     edited = [text[: len(text) - n] + after[:n] for text, after, n in zip(texts, texts[1:], thirds)]
     return [
-        (doc_id, len(text), hashlib.sha256(copy.encode()).hexdigest(), as_text(mine), as_text(new), likeness(mine, new), likeness(mine, after))
+        (doc_id, len(text), hashlib.sha256(copy.encode()).digest(), as_bytes(mine), as_bytes(new), likeness(mine, new), likeness(mine, after))
         for doc_id, text, copy, mine, after, new in zip(ids, texts, edited, own, own[1:], fingerprints(edited))
     ]
 
 
 def _record_batch(rows: list[tuple]) -> pa.RecordBatch:
-    types = {"long": pa.int64(), "string": pa.string(), "double": pa.float64()}
-    fields = [field.split() for field in SCHEMA.split(", ")]
+    types = {"long": pa.int64(), "binary": pa.binary(), "double": pa.float64()}
+    fields = [field.split() for field in COMPACT.split(", ")]
     columns = zip(*rows) if rows else [()] * len(fields)
     return pa.RecordBatch.from_arrays([pa.array(c, types[kind]) for c, (_, kind) in zip(columns, fields)], [name for name, _ in fields])
 
@@ -161,7 +157,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     order = [F.desc("place"), F.asc("tie")]
     rows = docs.select(F.col("doc_id").cast("long"), "text", id_order().alias("place"), F.xxhash64("text").alias("tie"))
     rows = rows.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
-    found = materialize(rows.mapInArrow(_within_tasks, f"{SCHEMA}, task long, edge string, text string"), "compared")
+    found = materialize(rows.mapInArrow(_within_tasks, f"{COMPACT}, task long, edge string, text string"), "compared")
 
     first, last = (found.where(F.col("edge") == edge) for edge in ("first", "last"))
     # One number for each task, so a single window can hold them.
@@ -170,7 +166,8 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     tasks = first.select("task", after.alias("after"))
     following = first.select(F.col("task").alias("after"), F.col("text").alias("next_text"))
     ends = last.select("task", "doc_id", "text").join(tasks, "task").join(following, "after").select("doc_id", "text", "next_text")
-    return found.where("edge is null").select(*[field.split()[0] for field in SCHEMA.split(", ")]).unionByName(ends.mapInArrow(_between_tasks, SCHEMA))
+    every = found.where("edge is null").drop("task", "edge", "text").unionByName(ends.mapInArrow(_between_tasks, COMPACT))
+    return every.withColumns({c: F.lower(F.hex(c)) for c, kind in every.dtypes if kind == "binary"})
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

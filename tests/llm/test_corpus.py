@@ -191,7 +191,8 @@ def test_fingerprints_do_not_depend_on_tasks(spark, monkeypatch, tasks):
     ties = {r.text: r.tie for r in docs.select("text", F.xxhash64("text").alias("tie")).collect()}
     order = sorted(rows, key=lambda row: (row[0] is not None, -(row[0] or 0), ties[row[1]]))
     names = [text or "" for _, text in order]
-    expected = fingerprints.compared([i for i, _ in order], names + names[:1])
+    compared = fingerprints.compared([i for i, _ in order], names + names[:1])
+    expected = [tuple(x.hex() if isinstance(x, bytes) else x for x in row) for row in compared]
     by_range = type(docs).repartitionByRange
     monkeypatch.setattr(type(docs), "repartitionByRange", lambda df, *columns: by_range(df, tasks, *columns))
     got = [tuple(row) for row in fingerprints.compare_with_edits(docs).collect()]
