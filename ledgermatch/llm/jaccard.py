@@ -165,16 +165,30 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         return keep(_grouped(docs, percent), "groups")
 
 
+def _tiled(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """All rows, their classes, the classes that share a tile, and the tiles (class, band, key) of several classes.
+
+    Band keys and bitmaps take most of the space, so only classes with a neighbour keep them.
+    """
+    with temporary_copies() as keep:
+        signed_rows = materialize(signatures(docs), "signatures")
+        first = F.min(F.struct("place", "tie", "n", "bits", "bands")).alias("first")
+        classes = signed_rows.where("n > 0").groupBy("class").agg(first, F.count(F.lit(1)).alias("size"))
+        classes = materialize(classes.select("class", "first.*", "size"), "all_classes")
+        same = Window.partitionBy("key")
+        tiles = classes.select("class", F.posexplode("bands").alias("band", "key"))
+        shared = F.min("class").over(same) < F.max("class").over(same)
+        tiles = keep(tiles.withColumn("shared", shared).where("shared").drop("shared"), "tiles")
+        near = keep(classes.join(tiles.select("class").distinct(), "class", "left_semi").drop("size"), "near")
+        rows = keep(signed_rows.select("place", "tie", "n", "class"), "rows")
+        return rows, keep(classes.select("class", "place", "size"), "classes"), near, tiles
+
+
 def _grouped(docs: DataFrame, percent: int) -> DataFrame:
-    rows = materialize(signatures(docs), "signatures")
-    classes = rows.where("n > 0").groupBy("class").agg(F.min(F.struct("place", "tie", "n", "bits", "bands")).alias("first"), F.count(F.lit(1)).alias("size"))
-    classes = materialize(classes.select("class", "first.*", "size"), "classes")
+    rows, classes, near, tiles = _tiled(docs)
     same = Window.partitionBy("key")
-    tiles = classes.select("class", F.posexplode("bands").alias("band", "key"))
-    shared = F.min("class").over(same) < F.max("class").over(same)
-    tiles = materialize(tiles.withColumn("shared", shared).where("shared").drop("shared"), "tiles")
-    components = materialize(tiles.select("class").distinct().withColumn("component", F.col("class")), "alone")
-    sets = materialize(sets_of(docs, classes.join(components, "class").select("place", "tie", "class", "n", "bits")), "sets")
+    components = near.select("class", F.col("class").alias("component"))
+    sets = materialize(sets_of(docs, near.select("place", "tie", "class", "n", "bits")), "sets")
 
     for turn, most in enumerate(LEADERS):
         lot = F.struct(F.xxhash64("class", F.lit(turn)).alias("lot"), "class", "component")
@@ -185,7 +199,7 @@ def _grouped(docs: DataFrame, percent: int) -> DataFrame:
 
     placed = tiles.join(components, "class")
     apart = F.min("component").over(same) < F.max("component").over(same)
-    mixed = placed.withColumn("apart", apart).where("apart").drop("apart").join(classes.select("class", "n", "bits", "bands"), "class")
+    mixed = placed.withColumn("apart", apart).where("apart").drop("apart").join(near.select("class", "n", "bits", "bands"), "class")
     mixed = materialize(mixed, "mixed")
     x, y = mixed.alias("x"), mixed.alias("y")
     fits = (F.col("x.class") < F.col("y.class")) & (F.col("x.component") != F.col("y.component")) & may_link("x", "y", percent)
@@ -194,8 +208,11 @@ def _grouped(docs: DataFrame, percent: int) -> DataFrame:
     pairs = met.select(F.col("x.class").alias("a"), F.col("y.class").alias("b"))
     components = merge(components, materialize(linked(pairs, sets, percent), "links"))
 
-    least = classes.join(components, "class", "left").withColumn("component", F.coalesce("component", "class"))
-    least = least.withColumn("least", F.min("place").over(Window.partitionBy("component"))).where("least <> place or size > 1 or component <> class")
+    named = classes.join(components, "class", "left").withColumn("component", F.coalesce("component", "class"))
+    named = materialize(named, "named")
+    # Only components of several rows need a look at their smallest id; sums are combined before they are shuffled.
+    least = named.groupBy("component").agg(F.min("place").alias("least"), F.sum("size").alias("rows")).where("rows > 1").drop("rows")
+    least = named.join(least, "component")
     found = rows.join(least.select("class", "least", F.col("component").alias("group")), "class", "left")
     return found.select("place", "tie", F.col("n").alias("n_shingles"), F.coalesce("least", "place").alias("component"), F.coalesce("group", "class").alias("group"))
 
