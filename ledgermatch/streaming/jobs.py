@@ -153,10 +153,11 @@ def lines_of_touched_runs(stored: DataFrame, batch_id: int) -> DataFrame:
     """All stored lines of the runs that have lines in the batch.
 
     The runs come from the batch's own folders.  That filter lets Spark skip the
-    folders of all other runs before it reads any line.
+    folders of all other runs before it reads any line.  Runs are folders, so
+    their list is short and goes to every task; a large run's lines stay spread.
     """
     runs = stored.where(F.col("batch_id") == batch_id).select("run_id").distinct()
-    return stored.join(runs, "run_id", "left_semi").drop("batch_id")
+    return stored.join(F.broadcast(runs), "run_id", "left_semi").drop("batch_id")
 
 
 def stream_run_reconcile(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

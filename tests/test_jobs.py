@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgermatch.plans import activity, jobs, ledger
@@ -73,6 +74,26 @@ def test_only_folders_of_touched_runs_are_read(spark, scratch_dir):
     assert "dynamicpruning" in plan.split("PartitionFilters")[1]
 
 
+@pytest.fixture
+def no_small_tables(spark):
+    """Tables count as too large to send to every task unless the code says otherwise, as they do at full size."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def dealt_by_run(df):
+    """Whether a plan brings all rows of a run together for a join."""
+    return "SortMergeJoin" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_streamed_lines_of_a_run_stay_spread(spark, scratch_dir, no_small_tables):
+    spark.range(400).selectExpr("id AS row_id", "id % 4 AS run_id", "id % 2 AS batch_id").write.partitionBy("run_id", "batch_id").parquet(f"{scratch_dir}/lines")
+    touched = streams.lines_of_touched_runs(spark.read.parquet(f"{scratch_dir}/lines"), batch_id=1)
+    assert touched.count() == 200 and not dealt_by_run(touched)
+
+
 def test_upsert_by_batches_equals_whole(spark, data_root, scratch_dir):
     folder = small(data_root)
     cols = ["run_id", "Datasource", "row_id", "Final_Remarks", "totaltax"]
