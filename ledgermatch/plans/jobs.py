@@ -34,6 +34,8 @@ def reconcile_report_tables(spark: SparkSession, data_dir: str, folder: str | No
     runs = register_lines(spark, data_dir).select("run_id").unionByName(
         portal_lines(spark, data_dir).select("run_id")
     ).distinct()
+    # One run is one folder: the list is short, and no run's lines are brought together in one task.
+    runs = F.broadcast(runs)
     stored = spark.read.parquet(f"{base}/Main_Output").join(runs, "run_id", "left_semi")
     invoice_keys, year_keys = ["Final_Remarks", "ctinno", "invoiceno"], ["Final_Remarks", "FY"]
     write_table(order_report(pivot_by_invoice(stored), invoice_keys), f"{base}/Aggregation", partition_by="run_id", ordered=True)
@@ -77,7 +79,7 @@ def report_upsert_by_run(spark: SparkSession, data_dir: str, store: str | None =
         runs = changed.where(batch_of_run(F.col("run_id"), batches) == batch)
         if runs.isEmpty():
             continue
-        lines = (table.join(runs.select("run_id"), "run_id", "left_semi") for table in (register, portal))
+        lines = (table.join(F.broadcast(runs.select("run_id")), "run_id", "left_semi") for table in (register, portal))
         merge_runs(reconcile(*lines, ReconcileOptions()), store)
         write_table(runs, f"{store}_merged", partition_by="run_id")
-    return read_stored(spark, store, STORED_LINES).join(now, "run_id", "left_semi")
+    return read_stored(spark, store, STORED_LINES).join(F.broadcast(now.select("run_id")), "run_id", "left_semi")

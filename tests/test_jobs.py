@@ -98,6 +98,10 @@ def test_labelled_lines_of_a_run_stay_spread(spark, data_root, scratch_dir, no_s
     assert not dealt_by_run(ledger.reconcile_ledgers(spark, small(data_root), f"{scratch_dir}/labelled"))
 
 
+def test_reported_lines_of_a_run_stay_spread(spark, data_root, scratch_dir, no_small_tables):
+    assert not dealt_by_run(jobs.reconcile_report_tables(spark, small(data_root), f"{scratch_dir}/reports"))
+
+
 def test_upsert_by_batches_equals_whole(spark, data_root, scratch_dir):
     folder = small(data_root)
     cols = ["run_id", "Datasource", "row_id", "Final_Remarks", "totaltax"]
