@@ -10,8 +10,9 @@ from ledgermatch.operators.labels import PORTAL_ONLY, REGISTER_ONLY, STAGE_LABEL
 from ledgermatch.operators.matching import STAGE_KEYS
 from ledgermatch.operators.nearest import day_number, nearest_lines
 from ledgermatch.operators.ordinals import SIDE
-from ledgermatch.operators.prepare import PORTAL, REGISTER, fully_cleaned
-from ledgermatch.plans.ledger import detail, labelled_lines, ledger, occurrence_pairs
+from ledgermatch.operators.prepare import PORTAL, REGISTER, ReconcileOptions, base_ledger, by_supplier_size, fully_cleaned
+from ledgermatch.operators.reconcile import label_lines
+from ledgermatch.plans.ledger import labelled_lines, ledger, occurrence_pairs
 from ledgermatch.session import materialize
 from ledgermatch.sources.tables import portal_lines, register_lines
 
@@ -89,7 +90,17 @@ def match_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     A match stands for the key of its stage: all lines of either ledger with that
     key and a tax are its evidence, whatever their own label.
     """
-    rows = materialize(detail(spark, data_dir), "detail")
+    options = ReconcileOptions()
+    rows = base_ledger(ledger(spark, data_dir, options), options)
+    return by_supplier_size(rows, options, lambda lines, opts: evidence_of_matches(label_lines(lines, opts)))
+
+
+def evidence_of_matches(rows: DataFrame) -> DataFrame:
+    """Per match label and key of its stage: the lines with a tax, their sums, and how many lines have the label.
+
+    Every key starts with run and supplier, so lines that are already together by
+    supplier are grouped where they are.
+    """
     entries = []
     for stage, label in STAGE_LABELS.items():
         rest = next((key for key in STAGE_KEYS[stage] if key not in ("run_key", "ctinno_key", "FY")), None)
@@ -97,9 +108,11 @@ def match_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
         matched_on = F.col(rest).cast("string") if rest else F.lit("")
         tax = F.col("tax1" if stage == 1 else "tax2")
         entries.append(F.struct(F.lit(label).alias("label"), year.alias("FY"), matched_on.alias("matched_on"), tax.alias("tax")))
-    lines = rows.select("run_id", SIDE, "row_id", F.col("ctinno_key").alias("ctinno"), "Final_Remarks", F.explode(F.array(*entries)).alias("key"))
-    keys = [F.col("run_id"), F.col("key.label").alias("label"), F.col("ctinno"), F.col("key.FY").alias("FY"), F.col("key.matched_on").alias("matched_on")]
-    tax, labelled = F.col("key.tax"), F.col("Final_Remarks") == F.col("key.label")
+    lines = rows.select(
+        F.col("run_key").alias("run_id"), SIDE, "row_id", F.col("ctinno_key").alias("ctinno"), F.col("Final_Remarks").alias("remarks"), F.inline(F.array(*entries))
+    )
+    tax, labelled = F.col("tax"), F.col("remarks") == F.col("label")
+    lines = lines.where((tax != 0) | labelled)
 
     def on(side: str, value: Column, condition: Column) -> Column:
         return F.when((F.col(SIDE) == side) & condition, value)
@@ -107,7 +120,7 @@ def match_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     found = [F.sort_array(F.collect_list(on(side, F.col("row_id"), tax != 0))).alias(f"{name}_rows") for side, name in ((REGISTER, "register"), (PORTAL, "portal"))]
     found += [F.coalesce(F.sum(on(side, tax, tax != 0)), F.lit(0)).alias(f"{name}_tax") for side, name in ((REGISTER, "register"), (PORTAL, "portal"))]
     found += [F.count(on(side, tax, labelled)).alias(f"labelled_{name}") for side, name in ((REGISTER, "register"), (PORTAL, "portal"))]
-    groups = lines.groupBy(*keys).agg(*found).where("labelled_register + labelled_portal > 0")
+    groups = lines.groupBy("run_id", "label", "ctinno", "FY", "matched_on").agg(*found).where("labelled_register + labelled_portal > 0")
     return groups.withColumnRenamed("label", "Final_Remarks")
 
 

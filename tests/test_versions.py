@@ -12,8 +12,9 @@ from ledgermatch.operators import versions
 from ledgermatch.operators.chains import chain_ends
 from ledgermatch.operators.nearest import NO_DAY, nearest_lines
 from ledgermatch.operators.prepare import ReconcileOptions, base_ledger, by_supplier_size
-from ledgermatch.operators.reconcile import reconcile_stacked
-from ledgermatch.plans import ledger
+from ledgermatch.operators.reconcile import label_lines, reconcile_stacked
+from ledgermatch.operators.repairs import with_settled_dates
+from ledgermatch.plans import followup, ledger
 
 
 def test_long_chains_end_after_few_rounds(spark, monkeypatch):
@@ -74,3 +75,19 @@ def test_tolerances_in_buckets(spark, data_root):
         alone = reconcile_stacked(lines, ReconcileOptions(tolerance=tolerance)).select("Datasource", "row_id", "Final_Remarks")
         found = swept.where(F.col("tolerance") == tolerance).drop("tolerance")
         assert alone.exceptAll(found).count() == found.exceptAll(alone).count() == 0
+
+
+def test_evidence_is_grouped_where_a_suppliers_lines_are(spark):
+    ledgers = spark.createDataFrame(
+        [("Invoice", 1, 1, "29ABCDE1234F1Z5", "A-7", 18), ("Portal", 1, 1, "29ABCDE1234F1Z5", "A-7", 18), ("Portal", 1, 2, "29ABCDE1234F1Z5", "B-8", 500)],
+        "Datasource string, run_id long, row_id long, ctinno string, invoiceno string, igst int",
+    )
+    ledgers = ledgers.selectExpr(
+        "*", "'x' AS gstin", "DATE'2020-05-01' AS invoice_date", "CAST(100 AS DECIMAL(18,2)) AS taxablevalue", "CAST(0 AS DECIMAL(18,2)) AS cgst",
+        "CAST(0 AS DECIMAL(18,2)) AS sgst", "CAST(0 AS DECIMAL(18,2)) AS rate",
+    ).withColumn("igst", F.col("igst").cast("decimal(18,2)"))
+    evidence = by_supplier_size(base_ledger(ledgers), ReconcileOptions(), lambda lines, options: followup.evidence_of_matches(label_lines(lines, options)))
+    first = evidence.where("Final_Remarks = '1_Completely_Matched'").collect()
+    assert [(r.matched_on, r.register_rows, r.portal_rows, r.register_tax, r.labelled_portal) for r in first] == [("A-7", [1], [1], 18, 1)]
+    plan = evidence._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
