@@ -48,17 +48,17 @@ def late_line_label_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def supplier_id_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register lines whose mistyped supplier id the portal's ids repair, and what that changes.
 
-    Only suppliers that lose or gain a line are reconciled again.
+    Only suppliers that gain a line are reconciled again.  A mistyped id has no
+    other lines than those that leave it, and they are reconciled alone as they were.
     """
     register, portal = register_lines(spark, data_dir).select(*REGISTER_FIELDS), portal_lines(spark, data_dir)
     repaired = materialize(with_repaired_ids(register, portal), "repaired_ids")
     moved = repaired.where("repaired_ctinno is not null")
     after = repaired.withColumn("ctinno", F.coalesce("repaired_ctinno", "ctinno"))
-    versions = []
-    for version, lines, supplier in ((BEFORE, repaired, "ctinno"), (AFTER, after, "repaired_ctinno")):
-        suppliers = moved.select(F.col("run_id").alias(SUPPLIER_KEY[0]), F.col(supplier).alias(SUPPLIER_KEY[1]))
-        versions.append(lines_of_suppliers(base_ledger(build_ledger(lines, portal)), suppliers).withColumn(VERSION, F.lit(version)))
-    outcomes = compare_versions(versions[0].unionByName(versions[1])).where(F.col(SIDE) == REGISTER)
+    gaining = moved.select(F.col("run_id").alias(SUPPLIER_KEY[0]), F.col("repaired_ctinno").alias(SUPPLIER_KEY[1]))
+    as_were = base_ledger(register_ledger(moved)).withColumn(VERSION, F.lit(BEFORE))
+    as_repaired = lines_of_suppliers(base_ledger(build_ledger(after, portal)), gaining).withColumn(VERSION, F.lit(AFTER))
+    outcomes = compare_versions(as_were.unionByName(as_repaired)).where(F.col(SIDE) == REGISTER)
     return moved.join(outcomes, ["row_id", "run_id"]).select(
         "row_id", "run_id", "ctinno", "repaired_ctinno", "remarks_before", "remarks_after", "tax_after"
     )
