@@ -73,7 +73,9 @@ def with_settled_dates(register: DataFrame, portal: DataFrame) -> DataFrame:
     evidence = nearest.where("nearer <> 0").withColumn("evidence", F.col("nearer") > 0)
     leads = F.sum(F.when(F.col("evidence"), F.col("lines")).otherwise(-F.col("lines"))) > 0
     majority = evidence.groupBy("run_id").agg(leads.alias("majority"))
-    lines = lines.join(evidence.select(*readings, "evidence"), readings, "left").join(majority, "run_id", "left")
+    lines = lines.join(evidence.select(*readings, "evidence"), readings, "left")
+    # One row per run: sent to every task, so that no run's lines are brought together in one.
+    lines = lines.join(F.broadcast(majority), "run_id", "left")
     day_first = F.col("month_first").isNotNull() & F.coalesce("evidence", "majority", F.lit(False))
     return lines.select(*register.columns, "month_first", "day_first", day_first.alias("reads_day_first"), F.col("evidence").isNotNull().alias("by_evidence"))
 

@@ -91,3 +91,17 @@ def test_evidence_is_grouped_where_a_suppliers_lines_are(spark):
     assert [(r.matched_on, r.register_rows, r.portal_rows, r.register_tax, r.labelled_portal) for r in first] == [("A-7", [1], [1], 18, 1)]
     plan = evidence._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_a_runs_lines_stay_spread_when_their_dates_are_settled(spark):
+    size = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "-1")
+    try:
+        register = spark.createDataFrame([(1, "A", "17", "03/04/2020"), (1, "B", "18", "05/06/2020")], "run_id long, ctinno string, invoiceno string, invoice_date string")
+        portal = spark.createDataFrame([(1, "A", "17", "2020-04-03")], "run_id long, ctinno string, invoiceno string, invoice_date string")
+        settled = with_settled_dates(register, portal.withColumn("invoice_date", F.col("invoice_date").cast("date")))
+        assert {(r.ctinno, r.reads_day_first, r.by_evidence) for r in settled.collect()} == {("A", True, True), ("B", True, False)}
+        assert "BroadcastHashJoin [run_id" in settled._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(size, before)
