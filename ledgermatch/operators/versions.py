@@ -41,8 +41,11 @@ VERSION = "version"
 
 
 def lines_of_suppliers(rows: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """The lines whose (run, supplier) is listed in ``suppliers``."""
-    return rows.join(suppliers.select(*SUPPLIER_KEY).distinct(), list(SUPPLIER_KEY), "left_semi")
+    """The lines whose (run, supplier) is listed in ``suppliers``.
+
+    Each task keeps its part of the list in memory, so the lines need no sort.
+    """
+    return rows.join(suppliers.select(*SUPPLIER_KEY).distinct().hint("shuffle_hash"), list(SUPPLIER_KEY), "left_semi")
 
 
 def compare_versions(rows: DataFrame, options: ReconcileOptions = ReconcileOptions()) -> DataFrame:

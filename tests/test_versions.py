@@ -93,6 +93,18 @@ def test_evidence_is_grouped_where_a_suppliers_lines_are(spark):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_lines_are_found_by_supplier_without_sorting_them(spark):
+    size = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "-1")
+    try:
+        rows = spark.range(100).selectExpr("id AS row_id", "id % 5 AS run_key", "CAST(id % 10 AS STRING) AS ctinno_key")
+        found = versions.lines_of_suppliers(rows, rows.where("ctinno_key = '3'"))
+        assert found.count() == 10 and "Sort" not in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(size, before)
+
+
 def test_a_runs_lines_stay_spread_when_their_dates_are_settled(spark):
     size = "spark.sql.autoBroadcastJoinThreshold"
     before = spark.conf.get(size)
