@@ -77,6 +77,13 @@ def test_tolerances_in_buckets(spark, data_root):
         assert alone.exceptAll(found).count() == found.exceptAll(alone).count() == 0
 
 
+def test_more_lines_are_dealt_over_more_tasks(spark):
+    rows = spark.range(4000).selectExpr("id AS row_id", "id % 5 AS run_key", "CAST(id % 400 AS STRING) AS ctinno_key")
+    dealt = by_supplier_size(rows, ReconcileOptions(lines_per_task=100), lambda lines, options: lines)
+    held = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(held) == 4000 and dealt.rdd.getNumPartitions() == 40 and max(held) <= 400
+
+
 def test_evidence_is_grouped_where_a_suppliers_lines_are(spark):
     ledgers = spark.createDataFrame(
         [("Invoice", 1, 1, "29ABCDE1234F1Z5", "A-7", 18), ("Portal", 1, 1, "29ABCDE1234F1Z5", "A-7", 18), ("Portal", 1, 2, "29ABCDE1234F1Z5", "B-8", 500)],
